@@ -114,6 +114,7 @@ def reconcile_counts(pages: DataFrame) -> DataFrame:
     per_page = pages.select(
         "series",
         "page",
+        "fetched_at",
         valid.alias("valid"),
         F.when(valid, F.size(_records_array(v)).cast("long")).alias("n"),
         total.alias("total"),
@@ -122,7 +123,12 @@ def reconcile_counts(pages: DataFrame) -> DataFrame:
         F.bool_or(~F.col("valid")).alias("failed"),
         F.count_if(F.col("valid")).cast("long").alias("valid_pages"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("records_received"),
-        F.min_by("total", F.when(F.col("total").isNotNull(), F.col("page"))).alias("announced_total"),
+        # Lowest page first; two saved copies of one page are ordered by fetch
+        # time, so a page received twice announces what it said first.
+        F.min_by(
+            "total",
+            F.when(F.col("total").isNotNull(), F.struct("page", "fetched_at", (-F.col("total")).alias("t"))),
+        ).alias("announced_total"),
     )
     return summary.select(
         "series",

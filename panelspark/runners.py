@@ -43,12 +43,15 @@ STAGING_BUCKETS = 64
 QUARANTINE_SCHEMA = T.StructType(RAW_SCHEMA.fields + [T.StructField("reason", T.StringType())])
 
 
-def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_raw(spark, table_path(data_dir, "raw_observations"))
+def _raw(spark: SparkSession, data_dir: str, check: bool = False) -> DataFrame:
+    """The raw log read with its declared schema. ``check`` also compares every
+    stored file's footer with it first (one extra job), as scans that feed
+    an append or an explicit schema check do."""
+    return read_raw(spark, table_path(data_dir, "raw_observations"), check=check)
 
 
 def _categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_categories(spark, table_path(data_dir, "indicator_categories"))
+    return read_categories(spark, table_path(data_dir, "indicator_categories"), check=False)
 
 
 def _staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,14 +190,14 @@ def category_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw log with its declared schema; stored files of other types fail."""
-    return _raw(spark, data_dir)
+    return _raw(spark, data_dir, check=True)
 
 
 # Ingestion ------------------------------------------------------------------
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_pages(spark, table_path(data_dir, "api_pages"))
+    return read_pages(spark, table_path(data_dir, "api_pages"), check=False)
 
 
 def _run_raw(spark: SparkSession, data_dir: str, name: str) -> tuple[list[str], str, str]:

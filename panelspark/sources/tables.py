@@ -75,16 +75,16 @@ def read_raw(spark: SparkSession, *locations: str, check: bool = True) -> DataFr
     return read_typed(spark, RAW_SCHEMA, *locations, check=check).select(*RAW_COLUMNS)
 
 
-def read_pages(spark: SparkSession, location: str) -> DataFrame:
-    return read_typed(spark, PAGE_SCHEMA, location)
+def read_pages(spark: SparkSession, location: str, check: bool = True) -> DataFrame:
+    return read_typed(spark, PAGE_SCHEMA, location, check=check)
 
 
-def read_catalog(spark: SparkSession, location: str) -> DataFrame:
-    return read_typed(spark, CATALOG_SCHEMA, location)
+def read_catalog(spark: SparkSession, location: str, check: bool = True) -> DataFrame:
+    return read_typed(spark, CATALOG_SCHEMA, location, check=check)
 
 
-def read_categories(spark: SparkSession, location: str) -> DataFrame:
-    return read_typed(spark, CATEGORY_SCHEMA, location)
+def read_categories(spark: SparkSession, location: str, check: bool = True) -> DataFrame:
+    return read_typed(spark, CATEGORY_SCHEMA, location, check=check)
 
 
 def read_seed_csv(spark: SparkSession, location: str, schema: T.StructType = CATEGORY_SCHEMA) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.operators.clean import latest_per_key, valid_key_condition, valid_keys
+from panelspark.plans.ingest import same_record
 from panelspark.schema import RAW_KEY, RECORD_FIELDS, STAGING_KEY
 from panelspark.sources import pages as page_ops
 
@@ -111,13 +112,6 @@ def changes_between(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def _same_record(left: str, right: str):
-    return reduce(
-        lambda x, y: x & y,
-        [F.col(f"{left}.{f}").eqNullSafe(F.col(f"{right}.{f}")) for f in RECORD_FIELDS],
-    )
-
-
 def _keyed(records: DataFrame) -> DataFrame:
     return valid_keys(records).select(
         F.col("countryiso3code").alias("pays_code"),
@@ -132,7 +126,7 @@ def missed_reverts(records: DataFrame, raw: DataFrame) -> DataFrame:
     row) although they differ from the version staging selects for their key."""
     fetched = _keyed(records).dropDuplicates(RECORD_FIELDS)
     stored = raw.select(*RECORD_FIELDS).where(valid_key_condition())
-    known = fetched.alias("f").join(stored.alias("s"), _same_record("f", "s"), "left_semi")
+    known = fetched.alias("f").join(stored.alias("s"), same_record("f", "s"), "left_semi")
     winners = valid_keys(latest_per_key(raw, RAW_KEY, ["inserted_at", "row_hash"]))
     winners = _keyed(winners).select(*STAGING_KEY, *[F.col(f).alias(f"w_{f}") for f in RECORD_FIELDS])
     differs = reduce(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions import row_fingerprint
@@ -35,7 +35,8 @@ def fetched_records(pages: DataFrame) -> DataFrame:
     return page_ops.surviving_records(pages).select(*RECORD_FIELDS)
 
 
-def _same_record(left: str, right: str) -> DataFrame:
+def same_record(left: str, right: str) -> Column:
+    """NULL-safe equality of the eight record fields of two aliased frames."""
     return reduce(
         lambda a, b: a & b,
         [F.col(f"{left}.{f}").eqNullSafe(F.col(f"{right}.{f}")) for f in RECORD_FIELDS],
@@ -55,7 +56,7 @@ def known_candidates(batch: DataFrame, history: DataFrame, broadcast_limit: int
         distinct_batch = F.broadcast(distinct_batch)
     return (
         hist.alias("h")
-        .join(distinct_batch.alias("b"), _same_record("h", "b"), "left_semi")
+        .join(distinct_batch.alias("b"), same_record("h", "b"), "left_semi")
         .distinct()
     )
 
@@ -64,7 +65,7 @@ def new_rows_only(batch: DataFrame, history: DataFrame, broadcast_limit: int = B
     """Batch records not equal (NULL-safe, on all eight fields) to any history
     record; repeats inside the batch are all kept."""
     known = known_candidates(batch, history, broadcast_limit)
-    return batch.alias("b").join(known.alias("k"), _same_record("b", "k"), "left_anti")
+    return batch.alias("b").join(known.alias("k"), same_record("b", "k"), "left_anti")
 
 
 def stamp_batch(records: DataFrame, batch_time: datetime) -> DataFrame:
@@ -76,7 +77,7 @@ def stamp_batch(records: DataFrame, batch_time: datetime) -> DataFrame:
     ).select(*RAW_COLUMNS)
 
 
-def newest_rows(raw: DataFrame, n: int) -> DataFrame:
+def newest_rows(raw: DataFrame, n: int, load_counts: list[tuple[int, int]] | None = None) -> DataFrame:
     """The first ``n`` raw rows ordered by inserted_at descending, then
     row_hash ascending (all rows if fewer).
 
@@ -84,17 +85,19 @@ def newest_rows(raw: DataFrame, n: int) -> DataFrame:
     one partition. Instead: count rows per load time (one row per load), keep
     whole loads from the newest down, and cut the boundary load with a
     histogram of row_hash prefixes, so only one prefix bucket needs an exact
-    ordered limit. Only counts reach the driver.
+    ordered limit. Only counts reach the driver. ``load_counts`` gives the
+    (load time in microseconds, rows) pairs when the caller already knows them.
     """
-    micros = F.unix_micros("inserted_at")
-    per_load = raw.groupBy(micros.alias("t")).count().collect()
-    per_load.sort(key=lambda r: r["t"], reverse=True)
+    if load_counts is None:
+        micros = F.unix_micros("inserted_at")
+        load_counts = [(r["t"], r["count"]) for r in raw.groupBy(micros.alias("t")).count().collect()]
+    per_load = sorted(load_counts, reverse=True)
     taken, cutoff, need = 0, None, 0
-    for row in per_load:
-        if taken + row["count"] >= n:
-            cutoff, need = row["t"], n - taken
+    for t, count in per_load:
+        if taken + count >= n:
+            cutoff, need = t, n - taken
             break
-        taken += row["count"]
+        taken += count
     if cutoff is None:
         return raw
     at_cutoff = F.timestamp_micros(F.lit(cutoff))

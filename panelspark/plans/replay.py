@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from panelspark.plans.ingest import new_rows_only, newest_rows
+from panelspark.plans.ingest import newest_rows, same_record
 from panelspark.schema import RAW_COLUMNS, RECORD_FIELDS
 from panelspark.sources import paths
 
@@ -27,25 +27,33 @@ def replay_loads(spark: SparkSession, raw: DataFrame, folder: str, window: int)
     """
     micros = F.unix_micros("inserted_at")
     loads = sorted(r["t"] for r in raw.select(micros.alias("t")).distinct().collect())
-    appended: list[tuple[str, int]] = []  # (folder, rows) per replayed load
+    appended: list[tuple[str, int, int]] = []  # (folder, rows, load micros) per replayed load
     progress = []  # (load micros, rows appended, log rows after the load)
     for i, t in enumerate(loads):
         batch = raw.where(F.col("inserted_at") == F.timestamp_micros(F.lit(t)))
-        needed, total = [], 0
-        for location, rows in reversed(appended):
+        needed, counts, total = [], [], 0
+        for location, rows, load_t in reversed(appended):
             needed.append(location)
+            counts.append((load_t, rows))
             total += rows
             if total >= window:
                 break
         if needed:
-            known = newest_rows(spark.read.parquet(*needed).select(*RAW_COLUMNS), window)
+            recent = spark.read.parquet(*needed).select(*RAW_COLUMNS)
+            known = newest_rows(recent, window, load_counts=counts)
+            # The known set holds at most ``window`` rows, a fixed bound, so it
+            # is broadcast and the load is filtered without a shuffle.
+            new = batch.select(*RAW_COLUMNS).alias("b").join(
+                F.broadcast(known.select(*RECORD_FIELDS).distinct()).alias("k"),
+                same_record("b", "k"),
+                "left_anti",
+            )
         else:
-            known = raw.where(F.lit(False))
-        new = new_rows_only(batch.select(*RAW_COLUMNS), known, broadcast_limit=window)
+            new = batch.select(*RAW_COLUMNS)
         target = paths.join(folder, f"load={i:06d}")
         new.select(*RAW_COLUMNS).write.mode("overwrite").parquet(target)
         n_new = spark.read.parquet(target).count()
-        appended.append((target, n_new))
+        appended.append((target, n_new, t))
         progress.append((t, n_new, (progress[-1][2] if progress else 0) + n_new))
 
     steps = spark.createDataFrame(progress, "t long, appended long, log_rows long")

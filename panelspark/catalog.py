@@ -1,7 +1,7 @@
 """The indicator catalogue and the fixed vocabularies of the published models.
 
 These values name columns and categories of the published tables, so they are
-part of the output contract rather than tuning knobs.
+part of those tables' layout rather than tuning knobs.
 """
 
 from __future__ import annotations

@@ -32,8 +32,12 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute a frame once and cut its lineage with a reliable checkpoint in
-    the shared folder, so later actions neither recompute it nor see inputs
-    that changed meanwhile."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Compute a frame once, as Parquet in the shared folder, and read it back.
+
+    Later actions neither recompute it nor see inputs that changed meanwhile,
+    read only the columns they need, and don't depend on any executor's disk.
+    """
+    spark = df.sparkSession
+    location = run_folder(spark, "kept")
+    df.write.parquet(location)
+    return spark.read.schema(df.schema).parquet(location)

@@ -6,7 +6,9 @@ can't share more than the sum of the smaller counts, so whole tree nodes, whose
 largest counts bound all their points, drop out without a look at their sets.
 
 At scale the tree is built per shingle bucket: sets as similar as asked for
-share one of their smallest hashes, so documents meet in the buckets of those.
+share one of their first hashes in any fixed order, so documents meet in the
+buckets of those. The order puts the corpus's most frequent shingles last, so a
+passage that many documents quote doesn't bring them all together.
 What a bucket's tree lets through is clustered, and inside a cluster the pairs
 that survive the bound are verified on their whole sets.
 """
@@ -25,7 +27,8 @@ from panelspark.llm.components import connected_components
 from panelspark.llm.shingles import ngram_hashes
 from panelspark.session import materialize
 
-GROUPS = 64
+#: Coordinates of a point in a bucket, and in a cluster, where the sets are at hand.
+GROUPS, FINE_GROUPS = 128, 1024
 LEAF = 32
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 
@@ -37,8 +40,31 @@ def shingle_set(text: str | None, size: int) -> np.ndarray:
     return np.unique(ngram_hashes(words, max(1, min(size, len(words)))).view(np.int64))
 
 
-def point(shingles: np.ndarray) -> np.ndarray:
-    return np.bincount(shingles & (GROUPS - 1), minlength=GROUPS).astype(np.int32)
+def point(shingles: np.ndarray, groups: int = GROUPS) -> np.ndarray:
+    return np.bincount(shingles & (groups - 1), minlength=groups).astype(np.int32)
+
+
+def first_shingles(shingles: np.ndarray, percent: int, frequent: np.ndarray) -> np.ndarray:
+    """As many hashes as a set must show so that any set sharing ``percent`` of
+    their union shows one of them too. Frequent ones come last."""
+    n = len(shingles)
+    late = np.isin(shingles, frequent)
+    return np.concatenate([shingles[~late], shingles[late]])[:n - -(-percent * n // 100) + 1 if n else 0]
+
+
+def frequent_shingles(docs: DataFrame, percent: int, size: int, tracked: int = 65_536, most: int = 5000) -> np.ndarray:
+    """Shingles that more than one in 500 documents shows among twice its first
+    ones. All documents are read; the sketch that counts has a fixed size, and
+    what it misses costs time, not links."""
+    def run(doc_id, text):
+        shingles = shingle_set(text, size)
+        yield (shingles[:2 * len(first_shingles(shingles, percent, shingles[:0]))],)
+
+    shown = flat_map(docs, ["doc_id", "text"], "shown array<long>", run)
+    top = shown.select(F.explode("shown").alias("shingle")).agg(
+        F.expr(f"approx_top_k(shingle, {most}, {tracked})").alias("top")).first()["top"]
+    least = docs.count() / 500
+    return np.array(sorted(row["item"] for row in top or [] if row["count"] > least), np.int64)
 
 
 class Clusters:
@@ -61,39 +87,40 @@ class Clusters:
 
 
 class CountTree:
-    """Points in leaves of similar size and counts, each leaf with the largest
-    count per group and the smallest set size of its points."""
+    """Points in leaves of similar size, each leaf with the largest count per
+    group and the smallest set size of its points."""
 
     def __init__(self, points: np.ndarray, percent: int):
-        self.points, self.sizes, self.percent = points, points.sum(1), percent
-        order = np.lexsort((points.argmax(1), self.sizes))
-        self.leaves = [order[i:i + LEAF] for i in range(0, len(order), LEAF)]
-        self.top = np.array([points[leaf].max(0) for leaf in self.leaves])
-        self.least = np.array([self.sizes[leaf].min() for leaf in self.leaves])
-
-    def _near(self, a: np.ndarray, size_a: int, b: np.ndarray, sizes_b: np.ndarray) -> np.ndarray:
+        self.percent = percent
+        self.order = np.argsort(points.sum(1), kind="stable")
+        self.points = points[self.order]
+        self.sizes = self.points.sum(1)
+        self.starts = np.arange(0, len(points), LEAF)
+        self.top = np.maximum.reduceat(self.points, self.starts)
+        self.least = self.sizes[self.starts]
+
+    def _near(self, a: np.ndarray, sizes_a: np.ndarray, b: np.ndarray, sizes_b: np.ndarray) -> np.ndarray:
         """Whether the counts allow the overlap that similar sets of these sizes need."""
-        return (100 + self.percent) * np.minimum(a, b).sum(1) >= self.percent * (size_a + sizes_b)
+        return (100 + self.percent) * np.minimum(a, b).sum(-1) >= self.percent * (sizes_a + sizes_b)
 
     def join(self, clusters: Clusters, similar=None) -> list[tuple[int, int]]:
         """Connect points whose pairs pass the bound and, if given, the test
         ``similar``. Pairs already connected are skipped. Returns the links made."""
         links = []
-        for i, leaf in enumerate(self.leaves):
+        for i, start in enumerate(self.starts):
+            leaf = slice(start, start + LEAF)
             for j in i + np.flatnonzero(self._near(self.top[i], self.least[i], self.top[i:], self.least[i:])):
-                other = self.leaves[j]
-                roots = clusters.root[other]
-                if roots[0] == clusters.root[leaf[0]] and (roots == roots[0]).all() and (
-                        clusters.root[leaf] == roots[0]).all():
+                other = slice(self.starts[j], self.starts[j] + LEAF)
+                apart = clusters.root[self.order[leaf]][:, None] != clusters.root[self.order[other]]
+                if not apart.any():
                     continue
-                for a in leaf:
-                    apart = other[clusters.root[other] != clusters.root[a]]
-                    if len(apart):
-                        apart = apart[self._near(self.points[a], self.sizes[a], self.points[apart], self.sizes[apart])]
-                    for b in apart:
-                        if clusters.root[a] != clusters.root[b] and (similar is None or similar(a, b)):
-                            clusters.join(a, b)
-                            links.append((int(a), int(b)))
+                near = self._near(self.points[leaf][:, None], self.sizes[leaf][:, None],
+                                  self.points[other], self.sizes[other])
+                for a, b in zip(*np.nonzero(near & apart)):
+                    a, b = int(self.order[start + a]), int(self.order[other.start + b])
+                    if clusters.root[a] != clusters.root[b] and (similar is None or similar(a, b)):
+                        clusters.join(a, b)
+                        links.append((a, b))
         return links
 
 
@@ -129,7 +156,7 @@ def _verified_links(percent: int, size: int):
                 shared = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
                 return 100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared)
 
-            tree = CountTree(np.stack([point(s) for s in sets]), percent)
+            tree = CountTree(np.stack([point(s, FINE_GROUPS) for s in sets]), percent)
             links += [(ids[a], ids[b]) for a, b in tree.join(Clusters(len(ids)), similar)]
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
     return run
@@ -149,21 +176,22 @@ def join_similar(docs: DataFrame, percent: int = 80, size: int = 5, block: int =
     Equal sets are joined by digest, so copies cost one row each. Clusters of
     possible links over ``block`` documents are verified in pairs of parts.
     """
+    frequent = frequent_shingles(docs, percent, size)
+
     def survey(doc_id, text):
         shingles = shingle_set(text, size)
-        n = len(shingles)
-        shortest = n - -(-percent * n // 100) + 1 if n else 0
-        yield (doc_id, n, xxhash.xxh3_128_hexdigest(shingles.tobytes()), shingles[:shortest], point(shingles).tobytes())
+        yield (doc_id, len(shingles), xxhash.xxh3_128_hexdigest(shingles.tobytes()),
+               first_shingles(shingles, percent, frequent), point(shingles).tobytes())
 
     surveyed = materialize(flat_map(
         docs, ["doc_id", "text"],
-        "doc_id long, n_shingles long, digest string, smallest array<long>, point binary", survey))
+        "doc_id long, n_shingles long, digest string, first array<long>, point binary", survey))
     sets = surveyed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     first = sets.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     classes = materialize(sets.select("doc_id", "digest").join(first, "digest").select("doc_id", "first_id"))
     distinct = sets.join(classes.where("doc_id = first_id").select("doc_id").distinct(), "doc_id", "left_semi")
 
-    buckets = (distinct.select("doc_id", F.explode("smallest").alias("shingle"))
+    buckets = (distinct.select("doc_id", F.explode("first").alias("shingle"))
                .withColumn("times", F.count("*").over(Window.partitionBy("shingle"))).where("times > 1")
                .select("doc_id", "shingle"))
     met = materialize(buckets.join(distinct.select("doc_id", "point"), "doc_id"))

@@ -27,7 +27,10 @@ def surrogate_key(c: str | Column) -> Column:
 
 
 def _sorted_struct(c: Column, dtype: T.DataType) -> Column:
-    """Rebuild a struct with its fields in name order, recursively."""
+    """Rebuild a struct with its fields in name order, recursively. A negative
+    zero becomes zero, as the two are equal."""
+    if isinstance(dtype, T.DoubleType):
+        return F.when(c == 0, F.lit(0.0)).otherwise(c)
     if not isinstance(dtype, T.StructType):
         return c
     fields = sorted(dtype.fields, key=lambda f: f.name)

@@ -105,10 +105,11 @@ def fit_forecast(features: DataFrame, entity: str = "pays_code", period: str = "
 
 def forecast(features: DataFrame, entity: str = "pays_code", period: str = "annee",
              value: str = "PIB_par_habitant", previous: str = "PIB_par_habitant_n1") -> DataFrame:
-    """Next-year forecast from each entity's latest row that has both inputs."""
+    """Next-year forecast from each entity's latest row with a value. Where the
+    year before has none, the value itself stands in for it."""
     model, assembler = fit_forecast(features, entity, period, value, previous)
-    usable = features.where(_all_finite([value, previous]))
-    latest = usable.withColumn(
+    before = F.when(_all_finite([previous]), F.col(previous)).otherwise(F.col(value))
+    latest = features.where(_all_finite([value])).withColumn(previous, before).withColumn(
         "_rn", F.row_number().over(Window.partitionBy(entity).orderBy(F.col(period).desc()))
     ).where(F.col("_rn") == 1)
     scored = model.transform(assembler.transform(latest))

@@ -52,29 +52,15 @@ def approx_quantiles(stg: DataFrame, group: Sequence[str], value: str,
     )
 
 
-def approx_distinct(stg: DataFrame, group: Sequence[str], entity: str, value: str,
-                    rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def approx_distinct(stg: DataFrame, group: Sequence[str], entity: str, value: str) -> DataFrame:
     """Exact rows and an estimated number of distinct entities per group.
 
-    HyperLogLog++ sketches merge map-side, so the count costs one small
-    shuffle. Groups whose estimate is below ``exact_below`` are recounted
-    exactly from their (group, entity) pairs, which are few by definition.
+    Theta sketches merge map-side, so the count costs one small shuffle. They
+    hold up to 16,384 entities exactly and are within about 1% beyond that.
     """
-    rows = stg.where(F.col(value).isNotNull())
-    est = rows.groupBy(*group).agg(
+    return stg.where(F.col(value).isNotNull()).groupBy(*group).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct(entity, rsd).alias("estimate"),
-    )
-    small = est.where(F.col("estimate") < exact_below).select(*group)
-    exact = (
-        rows.join(small, list(group), "left_semi")
-        .select(*group, entity)
-        .distinct()
-        .groupBy(*group)
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return est.join(exact, list(group), "left").select(
-        *group, "rows", F.coalesce("exact", "estimate").cast("long").alias("countries")
+        F.expr(f"CAST(theta_sketch_estimate(theta_sketch_agg(`{entity}`, 14)) AS BIGINT)").alias("countries"),
     )
 
 

@@ -90,6 +90,16 @@ def series_freshness(catalog_df: DataFrame, raw: DataFrame, pages: DataFrame) ->
     )
 
 
+def _join_keys(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    """Join on the staging key; a missing indicator id equals a missing one."""
+    renamed = right.withColumnsRenamed({k: f"_right_{k}" for k in STAGING_KEY})
+    same = reduce(lambda x, y: x & y, [F.col(k).eqNullSafe(F.col(f"_right_{k}")) for k in STAGING_KEY])
+    joined = left.join(renamed, same, how)
+    if how == "full":
+        joined = joined.withColumns({k: F.coalesce(k, f"_right_{k}") for k in STAGING_KEY})
+    return joined.drop(*[f"_right_{k}" for k in STAGING_KEY])
+
+
 def changes_between(before: DataFrame, after: DataFrame) -> DataFrame:
     """Keys of ``after`` that are new or whose name or value differ from
     ``before`` (NULL-safe)."""
@@ -100,7 +110,7 @@ def changes_between(before: DataFrame, after: DataFrame) -> DataFrame:
         F.col("valeur").alias("old_value"),
         F.lit(True).alias("_seen"),
     )
-    joined = after.join(a, STAGING_KEY, "left")
+    joined = _join_keys(after, a, "left")
     differs = (
         ~F.col("pays_nom").eqNullSafe(F.col("_nom"))
         | ~F.col("indicateur_nom").eqNullSafe(F.col("_ind"))
@@ -134,7 +144,7 @@ def missed_reverts(records: DataFrame, raw: DataFrame) -> DataFrame:
         [~F.col(f).eqNullSafe(F.col(f"w_{f}")) for f in RECORD_FIELDS],
     )
     return (
-        known.join(winners, STAGING_KEY)
+        _join_keys(known, winners, "inner")
         .where(differs)
         .groupBy(*STAGING_KEY)
         .agg(F.max("w_value").alias("latest_value"), F.max("value").alias("fetched_value"))
@@ -159,17 +169,11 @@ def load_delta(records: DataFrame, surviving_series: DataFrame, stg: DataFrame)
             F.lit(True).alias("_in_fetch"),
         )
     )
-    current = stg.join(
-        surviving_series.select(F.col("series").alias("indicateur_code")).distinct(),
-        "indicateur_code",
-        "left_semi",
-    ).select(*STAGING_KEY, F.col("valeur").alias("old_value"), F.lit(True).alias("_in_stg"))
-    # Keys fetched but outside the surviving-series list still need their staging value.
-    fetched_current = stg.join(fetched.select(*STAGING_KEY), STAGING_KEY, "left_semi").select(
-        *STAGING_KEY, F.col("valeur").alias("old_value"), F.lit(True).alias("_in_stg")
-    )
-    staging_side = current.unionByName(fetched_current).dropDuplicates(STAGING_KEY)
-    both = fetched.join(staging_side, STAGING_KEY, "full")
+    staging = stg.select(*STAGING_KEY, F.col("valeur").alias("old_value"), F.lit(True).alias("_in_stg"))
+    surviving = surviving_series.select(F.col("series").alias("indicateur_code"), F.lit(True).alias("_surviving")).distinct()
+    # Stored keys outside the fetched series aren't missing: they weren't asked for.
+    both = (_join_keys(fetched, staging, "full").join(surviving, "indicateur_code", "left")
+            .where(F.col("_in_fetch") | F.col("_surviving")))
     status = (
         F.when(F.col("_in_fetch") & F.col("_conflict"), F.lit("conflict"))
         .when(F.col("_in_fetch") & F.col("_in_stg").isNull(), F.lit("new"))

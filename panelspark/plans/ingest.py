@@ -21,10 +21,6 @@ from panelspark.session import materialize
 from panelspark.sources import pages as page_ops
 from panelspark.sources import sinks
 
-# Above this many distinct batch records, the known-record lookup shuffles
-# both sides instead of broadcasting the batch to every scan task.
-BROADCAST_BATCH_LIMIT = 2_000_000
-
 
 class NoRecords(CheckFailed):
     """No series of the fetch run yielded a record."""
@@ -43,28 +39,23 @@ def same_record(left: str, right: str) -> Column:
     )
 
 
-def known_candidates(batch: DataFrame, history: DataFrame, broadcast_limit: int = BROADCAST_BATCH_LIMIT) -> DataFrame:
+def known_candidates(batch: DataFrame, history: DataFrame) -> DataFrame:
     """History records that equal some batch record, as distinct records.
 
-    When the batch's distinct records are few (counted, not guessed), they are
-    broadcast and the history is filtered in its scan tasks without being
-    shuffled; otherwise both sides are shuffled on the record fields.
+    Spark picks the join from the measured size of the batch.
     """
     distinct_batch = batch.select(*RECORD_FIELDS).distinct()
-    hist = history.select(*RECORD_FIELDS)
-    if distinct_batch.count() <= broadcast_limit:
-        distinct_batch = F.broadcast(distinct_batch)
     return (
-        hist.alias("h")
+        history.select(*RECORD_FIELDS).alias("h")
         .join(distinct_batch.alias("b"), same_record("h", "b"), "left_semi")
         .distinct()
     )
 
 
-def new_rows_only(batch: DataFrame, history: DataFrame, broadcast_limit: int = BROADCAST_BATCH_LIMIT) -> DataFrame:
+def new_rows_only(batch: DataFrame, history: DataFrame) -> DataFrame:
     """Batch records not equal (NULL-safe, on all eight fields) to any history
     record; repeats inside the batch are all kept."""
-    known = known_candidates(batch, history, broadcast_limit)
+    known = known_candidates(batch, history)
     return batch.alias("b").join(known.alias("k"), same_record("b", "k"), "left_anti")
 
 

@@ -212,7 +212,7 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every fetched record the raw log does not hold, stamped with
     one batch time; returns the appended rows."""
     sources, target, _ = _run_raw(spark, data_dir, "ingest")
-    raw = read_raw(spark, *sources)
+    raw = read_raw(spark, *sources[:1], target=target)
     return ingest_plan.ingest(_pages(spark, data_dir), raw, target, catalog.PENDING_BATCH_TIME)
 
 
@@ -220,7 +220,7 @@ def windowed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest as the original loader did: only the newest 300,000 raw rows
     count as known."""
     sources, target, _ = _run_raw(spark, data_dir, "windowed-ingest")
-    raw = read_raw(spark, *sources)
+    raw = read_raw(spark, *sources[:1], target=target)
     return ingest_plan.ingest(
         _pages(spark, data_dir), raw, target, catalog.PENDING_BATCH_TIME,
         history_limit=catalog.HISTORY_WINDOW_ROWS,
@@ -248,7 +248,7 @@ def explode_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def paged_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch all pages of every active catalogue series and save them.
+    """Fetch all pages of every catalogue series and save them.
 
     Here the service is answered by the saved responses of the last fetch
     run; pass :class:`panelspark.sources.fetch.HttpPages` to
@@ -440,8 +440,8 @@ def rebuild_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the pending fetch, then rebuild, check and publish every model."""
     sources, target, folder = _run_raw(spark, data_dir, "refresh")
-    ingest_plan.ingest(_pages(spark, data_dir), read_raw(spark, *sources), target, catalog.PENDING_BATCH_TIME)
-    raw = read_raw(spark, *sources)
+    ingest_plan.ingest(_pages(spark, data_dir), read_raw(spark, *sources[:1], target=target), target, catalog.PENDING_BATCH_TIME)
+    raw = read_raw(spark, *sources[:1], target=target)
     warehouse = paths.join(folder, "warehouse")
     return jobs.rebuild(raw, _categories(spark, data_dir), warehouse).tables
 
@@ -461,7 +461,7 @@ def upsert_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     table, rewriting only the buckets of touched keys."""
     sources, target, folder = _run_raw(spark, data_dir, "upsert")
     table = paths.join(folder, "stg_indicateurs")
-    raw = read_raw(spark, *sources)
+    raw = read_raw(spark, *sources[:1], target=target)
     jobs.write_staging_table(raw, table, STAGING_BUCKETS)
     batch = ingest_plan.ingest(_pages(spark, data_dir), raw, target, catalog.PENDING_BATCH_TIME)
     jobs.merge_into_staging(spark, table, batch, STAGING_BUCKETS)
@@ -521,4 +521,4 @@ def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint = paths.join(folder, "checkpoint")
     pages = streaming.read_page_stream(spark, table_path(data_dir, "api_pages"))
     streaming.run_until_caught_up(streaming.page_ingest_stream(pages, sources[:1], target, checkpoint))
-    return read_raw(spark, target)
+    return read_raw(spark, target=target)

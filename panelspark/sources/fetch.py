@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.schema import PAGE_SCHEMA
+from panelspark.session import materialize
 from panelspark.sources import pages as page_ops
 
 REQUEST_SCHEMA = "series string, page bigint"
@@ -87,23 +88,27 @@ class SavedPages:
         return joined.select(*[f.name for f in PAGE_SCHEMA.fields])
 
 
-def page_requests(catalog_df: DataFrame, active_only: bool = True) -> DataFrame:
-    """Page-1 requests for the catalogue's series."""
-    series = catalog_df.where(F.col("active")) if active_only else catalog_df
-    return series.select(F.col("series_code").alias("series"), F.lit(1).cast("long").alias("page"))
+def page_requests(catalog_df: DataFrame) -> DataFrame:
+    """Page-1 requests for every series of the catalogue."""
+    return catalog_df.select(F.col("series_code").alias("series"), F.lit(1).cast("long").alias("page"))
 
 
 def fetch_all_pages(requests: DataFrame, fetch) -> DataFrame:
     """All pages of each requested series: page 1, then pages 2..pages as
-    announced by a valid page 1 (one page when the count is absent)."""
-    first = fetch(requests.select("series", "page"))
-    v = F.try_parse_json("body")
+    announced by a valid page 1 (one page when the count is absent).
+
+    Page 1 is stored before the rest is derived from it, so it is requested
+    once; a page 1 received twice still asks for each later page once.
+    """
+    first = materialize(fetch(requests.select("series", "page")))
+    v = page_ops.parse_body(F.col("body"))
     announced = F.coalesce(F.try_variant_get(v, "$[0].pages", "bigint"), F.lit(1))
     valid = page_ops.page_error(F.col("status"), F.col("body")).isNull()
     # sequence(2, 1) would count down, so only counts of 2 or more expand.
     more = (
         first.where(valid & (announced >= 2))
         .select("series", F.explode(F.sequence(F.lit(2).cast("long"), announced)).alias("page"))
+        .distinct()
     )
     return first.unionByName(fetch(more))
 

@@ -23,8 +23,15 @@ WRONG_SHAPE = "wrong_shape"
 _PARSED = "_parsed"
 
 
-def _parsed(body: Column) -> Column:
-    return F.try_parse_json(body)
+def parse_body(body: Column) -> Column:
+    """The body as a variant, NULL unless all of it is one JSON value.
+
+    The parser stops after the first value, so the body is parsed as the first
+    element of an array that must then have exactly two.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]")))
+    whole = F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 2
+    return F.when(whole, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def _records_array(v: Column) -> Column:
@@ -33,7 +40,7 @@ def _records_array(v: Column) -> Column:
 
 def page_error(status: Column, body: Column) -> Column:
     """The first error kind that applies to one page, NULL for a valid page."""
-    v = _parsed(body)
+    v = parse_body(body)
     has_total = F.try_variant_get(v, "$[0].total", "variant").isNotNull()
     is_array = F.try_variant_get(v, "$", "array<variant>").isNotNull()
     return (
@@ -47,7 +54,7 @@ def page_error(status: Column, body: Column) -> Column:
 def validate_pages(pages: DataFrame) -> DataFrame:
     """One row per page: series, page, fetched_at, error kind (NULL when valid)
     and the number of records of a valid page."""
-    v = _parsed(F.col("body"))
+    v = parse_body(F.col("body"))
     error = page_error(F.col("status"), F.col("body"))
     return pages.select(
         "series",
@@ -85,7 +92,7 @@ def explode_records(pages: DataFrame, keep_position: bool = True) -> DataFrame:
     match by name in any order, missing keys and JSON nulls become NULL, other
     keys are ignored and escapes are resolved by the JSON parser.
     """
-    v = _parsed(F.col("body"))
+    v = parse_body(F.col("body"))
     exploded = pages.select(
         "series",
         "page",
@@ -107,7 +114,7 @@ def reconcile_counts(pages: DataFrame) -> DataFrame:
     """Per series: failure flag, valid pages, records received, the announced
     total of the lowest-numbered valid page that has a non-null total, and
     whether a surviving series received another number of records."""
-    v = _parsed(F.col("body"))
+    v = parse_body(F.col("body"))
     error = page_error(F.col("status"), F.col("body"))
     valid = error.isNull()
     total = F.when(valid, F.try_variant_get(v, "$[0].total", "bigint"))
@@ -147,7 +154,7 @@ def reconcile_counts(pages: DataFrame) -> DataFrame:
 def record_json(pages: DataFrame) -> DataFrame:
     """One JSON text per record of valid pages (column ``value``), for loaders
     that infer the record schema from the data."""
-    v = _parsed(F.col("body"))
+    v = parse_body(F.col("body"))
     valid = page_error(F.col("status"), F.col("body")).isNull()
     return pages.where(valid).select(
         F.explode(_records_array(v)).alias("rec")

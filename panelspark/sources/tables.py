@@ -58,9 +58,11 @@ def check_stored_schema(spark: SparkSession, path: str, declared: T.StructType)
         raise SchemaMismatch(f"{path}: " + "; ".join(problems))
 
 
-def read_typed(spark: SparkSession, schema: T.StructType, *locations: str, check: bool = True) -> DataFrame:
-    """Read Parquet with a declared schema; missing locations are skipped."""
-    present = [p for p in locations if paths.exists(spark, p)]
+def read_typed(spark: SparkSession, schema: T.StructType, *locations: str, check: bool = True,
+               target: str | None = None) -> DataFrame:
+    """Read Parquet with a declared schema. The locations must exist; only
+    ``target``, to which loads are still to be appended, may be absent."""
+    present = [*locations, *([target] if target and paths.exists(spark, target) else [])]
     if not present:
         return spark.createDataFrame([], schema)
     if check:
@@ -69,13 +71,15 @@ def read_typed(spark: SparkSession, schema: T.StructType, *locations: str, check
     return spark.read.schema(schema).parquet(*present)
 
 
-def read_raw(spark: SparkSession, *locations: str, check: bool = True) -> DataFrame:
+def read_raw(spark: SparkSession, *locations: str, check: bool = True, target: str | None = None) -> DataFrame:
     """The raw log, possibly spread over several locations (a base snapshot plus
     appended loads), with the declared raw schema and column order."""
-    return read_typed(spark, RAW_SCHEMA, *locations, check=check).select(*RAW_COLUMNS)
+    return read_typed(spark, RAW_SCHEMA, *locations, check=check, target=target).select(*RAW_COLUMNS)
 
 
 def read_pages(spark: SparkSession, location: str, check: bool = True) -> DataFrame:
+    """Saved responses. Their JSON may repeat a key, which is valid."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return read_typed(spark, PAGE_SCHEMA, location, check=check)
 
 

@@ -109,14 +109,12 @@ def fingerprint_stream(stream: DataFrame, table: str, checkpoint: str, buckets:
     )
 
 
-def daily_counts_stream(stream: DataFrame, table: str, checkpoint: str, lateness: str = "120 days",
-                        buckets: int = 16) -> StreamingQuery:
-    """Rows and NULL values per UTC day of load time; rows up to ``lateness``
-    behind the newest load still update their own day."""
+def daily_counts_stream(stream: DataFrame, table: str, checkpoint: str, buckets: int = 16) -> StreamingQuery:
+    """Rows and NULL values per UTC day of load time. State is one row per day
+    and never expires, so a row counts for its day however late it comes."""
     spark = stream.sparkSession
     daily = (
-        stream.withWatermark("inserted_at", lateness)
-        .groupBy(F.window("inserted_at", "1 day"))
+        stream.groupBy(F.window("inserted_at", "1 day"))
         .agg(
             F.count(F.lit(1)).alias("row_count"),
             F.count_if(F.col("value").isNull()).cast("long").alias("null_value_count"),
@@ -193,7 +191,7 @@ def page_ingest_stream(page_stream: DataFrame, raw_locations: list[str], target:
         if pages.isEmpty():
             return
         batch_time: datetime = pages.agg(F.max("fetched_at")).first()[0]
-        raw = read_raw(spark, *raw_locations, target)
+        raw = read_raw(spark, *raw_locations, target=target)
         try:
             ingest_plan.ingest(pages, raw, target, batch_time)
         except ingest_plan.NoRecords:

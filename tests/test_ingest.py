@@ -41,7 +41,7 @@ def test_load_sequence(spark):
     ]
     for i, (records, limit, appended, total, x, reorder) in enumerate(steps):
         pages = page_frame(spark, [("S", 1, 200, body(records, reorder=reorder))])
-        raw = read_raw(spark, target)
+        raw = read_raw(spark, target=target)
         batch = ingest.ingest(pages, raw, target, T0 + timedelta(days=i), history_limit=limit)
         assert batch.count() == appended, i
         assert read_raw(spark, target).count() == total, i

@@ -81,3 +81,32 @@ def test_no_records_fails_the_load(spark):
     pages = page_frame(spark, [("A", 1, 500, "x"), ("B", 1, 200, '[{"total":0},[]]')])
     with pytest.raises(ingest.NoRecords):
         ingest.ingest_batch(pages, raw_frame(spark), __import__("datetime").datetime(2025, 1, 1))
+
+
+def test_body_must_be_one_json_value(spark):
+    from pyspark.sql import functions as F
+
+    from panelspark.sources.pages import page_error
+
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    good = '[{"total": null, "total": 1}, []]'
+    bodies = [good, good + " <html>", good + good, "", "1", good + ",2"]
+    rows = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, b string")
+    errors = {r["i"]: r["e"] for r in rows.select("i", page_error(F.lit(200), F.col("b")).alias("e")).collect()}
+    assert errors == {0: None, 1: "not_json", 2: "not_json", 3: "not_json", 4: "wrong_shape", 5: "not_json"}
+
+
+def test_every_series_is_asked_and_later_pages_once(spark):
+    from datetime import datetime
+
+    from panelspark.schema import PAGE_SCHEMA
+    from panelspark.sources import fetch
+
+    first = '[{"pages": 2, "total": 1}, []]'
+    saved = spark.createDataFrame(
+        [(s, p, 200, first, datetime(2025, 1, 1)) for s, p in [("A", 1), ("A", 1), ("A", 2), ("B", 1), ("B", 2)]],
+        PAGE_SCHEMA)
+    series = spark.createDataFrame([("A", True), ("B", False)], "series_code string, active boolean")
+    got = fetch.fetch_all_pages(fetch.page_requests(series), fetch.SavedPages(saved))
+    assert sorted((r["series"], r["page"]) for r in got.collect()) == [
+        ("A", 1), ("A", 1), ("A", 2), ("B", 1), ("B", 2)]

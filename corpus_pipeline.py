@@ -42,13 +42,14 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str
     nothing is left. Untouched documents keep their exact text."""
     cut = (repeated_windows.remove_repeats(docs).where("kept_text IS NOT NULL")
            .select("doc_id", "kept_text"))
-    text = F.coalesce("kept_text", "text")
-    changed = {"text": text}
-    if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(F.col("kept_text").isNull(), F.col("n_chars")).otherwise(
-            F.length("kept_text")).cast(docs.schema["n_chars"].dataType)
-    return (docs.join(cut, "doc_id", "left").where("kept_text IS NULL OR kept_text <> ''")
-            .select(*[changed[name].alias(name) if name in changed else F.col(f"`{name}`") for name in docs.columns]))
+    stored, found = docs.alias("stored"), cut.alias("cut")
+    own, new = {name: F.col(f"stored.`{name}`") for name in docs.columns}, F.col("cut.kept_text")
+    changed = own | {"text": F.coalesce(new, own["text"])}
+    if "n_chars" in own:
+        changed["n_chars"] = F.when(new.isNull(), own["n_chars"]).otherwise(
+            F.length(new)).cast(docs.schema["n_chars"].dataType)
+    return (stored.join(found, own["doc_id"] == F.col("cut.doc_id"), "left").where(new.isNull() | (new != ""))
+            .select(*[column.alias(name) for name, column in changed.items()]))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

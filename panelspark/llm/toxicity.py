@@ -144,7 +144,7 @@ def train(texts: list[str], labels: list[int]) -> ToxicityClassifier:
     names = list(dict.fromkeys([*LEXICON, *telling_terms(labelled, known[known != UNLABELLED].astype(float), 200)]))
     patterns = [re.compile(p) for p in PATTERNS]
     votes = np.array([[name in own for name in names] + [bool(p.search(text)) for p in patterns]
-                      for own, text in zip(found, lower)], float).reshape(len(texts), -1)
+                      for own, text in zip(found, lower)], float).reshape(len(texts), len(names) + len(patterns))
     return ToxicityClassifier.fit(found, posterior_labels(votes, known))
 
 

@@ -14,6 +14,9 @@ from panelspark.llm.batches import flat_map
 from panelspark.llm.folds import sample_per_class
 
 UNDETERMINED = "und"
+#: Texts with fewer letters than this are encoded at all levels, which breaks
+#: most ties between sizes of a few bytes.
+SHORT, LEVELS = 1500, (6, 3, 9)
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -24,16 +27,22 @@ def _letters(text: str) -> bytes:
 
 
 class CompressionClassifier:
-    """One zstandard compressor per language, each primed with that language's
+    """Zstandard compressors for each language, primed with that language's
     sample as a raw-content dictionary."""
 
-    def __init__(self, dictionaries: dict[str, bytes], level: int = 6):
-        self.dictionaries, self.level = dictionaries, level
+    def __init__(self, dictionaries: dict[str, bytes]):
+        self.dictionaries = dictionaries
         self.compressors = None
 
     def __getstate__(self):
         return self.__dict__ | {"compressors": None}  # built anew in each worker
 
+    @staticmethod
+    def _primed(sample: bytes, level: int) -> zstandard.ZstdCompressor:
+        dictionary = zstandard.ZstdCompressionDict(sample, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(level=level)
+        return zstandard.ZstdCompressor(level=level, dict_data=dictionary, write_content_size=False)
+
     def classify(self, text: str | None) -> tuple[str, float, float]:
         """Language, score and margin. The margin is by how much the second
         smallest encoding exceeds the smallest, as a share of it. A text that is
@@ -42,13 +51,11 @@ class CompressionClassifier:
         if data.isspace() or not self.dictionaries:
             return UNDETERMINED, 0.0, 0.0
         if self.compressors is None:
-            self.compressors = {}
-            for language, data in self.dictionaries.items():
-                primed = zstandard.ZstdCompressionDict(data, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-                primed.precompute_compress(level=self.level)
-                self.compressors[language] = zstandard.ZstdCompressor(
-                    level=self.level, dict_data=primed, write_content_size=False)
-        sizes = sorted((len(c.compress(data)), language) for language, c in self.compressors.items())
+            self.compressors = {language: [self._primed(sample, level) for level in LEVELS]
+                                for language, sample in self.dictionaries.items()}
+        levels = len(LEVELS) if len(data) < SHORT else 1
+        sizes = sorted((sum(len(c.compress(data)) for c in compressors[:levels]), language)
+                       for language, compressors in self.compressors.items())
         best, language = sizes[0]
         margin = (sizes[1][0] - best) / best if len(sizes) > 1 else 1.0
         total = sum(math.exp(-50 * (size - best) / best) for size, _ in sizes)

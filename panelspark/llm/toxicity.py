@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from sys import intern
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -33,7 +34,7 @@ UNLABELLED = -1
 
 def terms(word: str) -> list[str]:
     """A lower-case word and its stems, which are written with a hyphen."""
-    return [word] + [word[:n] + "-" for n in STEM_LENGTHS if len(word) > n]
+    return [intern(word)] + [intern(word[:n] + "-") for n in STEM_LENGTHS if len(word) > n]
 
 
 def _documents_with(found: list[set[str]], weights: np.ndarray) -> dict[str, float]:
@@ -148,7 +149,7 @@ def train(texts: list[str], labels: list[int]) -> ToxicityClassifier:
     return ToxicityClassifier.fit(found, posterior_labels(votes, known))
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 2500) -> ToxicityClassifier:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 1500) -> ToxicityClassifier:
     """Train on at most ``per_class`` documents of each class. ``labels`` has
     ``doc_id`` and ``class`` (1: toxic, 0: clean, -1: unlabelled)."""
     rows = sorted((row["text"], row["class"]) for row in sample_per_class(docs, labels, per_class).collect())

@@ -8,11 +8,14 @@ Spark ML estimators; only model coefficients reach the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelspark.session import materialize
+
 
 class SingularFit(ValueError):
     """Too few rows or collinear inputs for a least-squares fit."""
@@ -123,6 +126,36 @@ def forecast(features: DataFrame, entity: str = "pays_code", period: str = "anne
     )
 
 
+def backtest(features: DataFrame, years: Sequence[int], entity: str = "pays_code", period: str = "annee",
+             value: str = "PIB_par_habitant", previous: str = "PIB_par_habitant_n1") -> DataFrame:
+    """Mean error in percent of the next-year forecast for past target years.
+
+    For each year the model is fitted only on pairs whose target lies earlier, and
+    is compared with the guess that nothing changes. Without a fit the model's
+    error is NULL; years without a scored entity have no row.
+    """
+    pairs = materialize(next_year_pairs(features, entity, period, value).where(_all_finite([value, "target"])))
+    before = F.when(_all_finite([previous]), F.col(previous)).otherwise(F.col(value))
+    reports = []
+    for year in years:
+        train = pairs.where((F.col(period) + 1 < year) & _all_finite([previous]))
+        try:
+            (intercept, slope, momentum), n, _ = ols(train, "target", [value, previous])
+            forecast = F.lit(float(intercept)) + F.col(value) * float(slope) + before * float(momentum)
+        except SingularFit:
+            n, forecast = train.count(), F.lit(None).cast("double")
+        scored = pairs.where((F.col(period) + 1 == year) & (F.col("target") != 0))
+
+        def error(guess: Column) -> Column:
+            return F.avg(F.abs(guess - F.col("target")) / F.abs("target") * 100)
+
+        reports.append(scored.agg(
+            F.lit(year).cast("long").alias("target_year"), F.lit(n).cast("long").alias("training_rows"),
+            F.count(F.lit(1)).alias("countries"), error(forecast).alias("model_error_pct"),
+            error(F.col(value)).alias("naive_error_pct")))
+    return reduce(DataFrame.unionByName, reports).where("countries > 0")
+
+
 PROFILE_COLUMNS = [
     "log_pib_par_habitant",
     "Esperance_vie",

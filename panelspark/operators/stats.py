@@ -114,3 +114,33 @@ def filled_share(wide: DataFrame, keys: Sequence[str], measures: Sequence[str])
     return wide.select(*keys, filled.alias("filled")).withColumn(
         "share", F.col("filled") / F.lit(float(len(measures)))
     )
+
+
+def interpolate(stg: DataFrame, series: Sequence[str], period: str, value: str) -> DataFrame:
+    """One row per period from the first to the last known one of each series;
+    periods without a finite value lie on the line between their neighbours."""
+    known = stg.where(has_number(value) & (F.abs(value) != F.lit(float("inf"))))
+    w = Window.partitionBy(*series).orderBy(period)
+    spans = known.select(*series, F.col(period).alias("_from"), F.col(value).alias("_start"),
+                         F.lead(period).over(w).alias("_to"), F.lead(value).over(w).alias("_end"))
+    last = F.coalesce(F.col("_to") - 1, F.col("_from"))
+    years = spans.select("*", F.explode(F.sequence("_from", last)).alias(period))
+    filled = F.col(period) > F.col("_from")
+    on_line = F.col("_start") + (F.col("_end") - F.col("_start")) * (F.col(period) - F.col("_from")) / (
+        F.col("_to") - F.col("_from"))
+    return years.select(*series, period, F.when(filled, on_line).otherwise(F.col("_start")).alias(value),
+                        filled.alias("filled"))
+
+
+def correlations(stg: DataFrame, code: str, point: Sequence[str], value: str) -> DataFrame:
+    """Pearson correlation of each pair of codes over the points they share, NULL
+    where one of them is constant there. A point has one row per code, so the pairs
+    grow with the number of codes, not with the data."""
+    known = stg.where(F.col(code).isNotNull() & has_number(value) & (F.abs(value) != F.lit(float("inf"))))
+    a = known.select(*point, F.col(code).alias("code_a"), F.col(value).alias("_a"))
+    b = known.select(*point, F.col(code).alias("code_b"), F.col(value).alias("_b"))
+    varies = (F.min("_a") < F.max("_a")) & (F.min("_b") < F.max("_b"))
+    # corr() fails on a constant column; dividing by one deviation at a time doesn't underflow.
+    scaled = F.try_divide(F.try_divide(F.covar_pop("_a", "_b"), F.stddev_pop("_a")), F.stddev_pop("_b"))
+    return a.join(b, list(point)).where("code_a < code_b").groupBy("code_a", "code_b").agg(
+        F.count(F.lit(1)).alias("n"), F.when(varies, scaled).alias("correlation"))

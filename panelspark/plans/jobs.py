@@ -28,45 +28,45 @@ class RunResult:
 
     def raise_if_failed(self) -> None:
         if not self.passed:
-            raise CheckFailed("data tests failed; previous tables were kept")
+            failed = [f"{r.table_name}.{r.column_names} {r.check_name}"
+                      for r in self.report.where("NOT passed").collect()]
+            raise CheckFailed("previous tables were kept; failed: " + ", ".join(failed))
 
 
 def rebuild(raw: DataFrame, categories: DataFrame, warehouse: str) -> RunResult:
     """Build all models from the raw log, check them, then publish.
 
-    Staging is materialised once and shared by the six models built on it.
-    Each stored table is written as a new, not yet current version; the 27
-    checks run on those written files; only when every check passes do all
-    five versions become current. A failed check leaves the previous versions
-    current. The report is written in every case.
+    Staging and the wide panel are stored once and shared by the models built on
+    them. The five stored tables are written into one new version of the
+    warehouse; the checks run on those written files; only when every check
+    passes does one marker make the whole version current. A failed check leaves
+    the previous version current. The report is written in every case.
     """
     spark = raw.sparkSession
     stg = materialize(models.staging_long(raw))
-    built: dict[str, DataFrame] = {"stg_indicateurs": stg}
-    wide = models.wide_panel(stg)
-    built["int_indicateurs"] = wide
-    built["dim_pays"] = models.dim_country(stg)
-    built["dim_annee"] = models.dim_year(stg)
-    built["dim_indicateur"] = models.dim_indicator(stg, categories)
-    built["fact_valeurs"] = models.fact_values(stg)
-    built["fct_indicateurs_ml"] = models.ml_features(wide)
-
+    wide = materialize(models.wide_panel(stg))
+    built = {
+        "dim_pays": models.dim_country(stg),
+        "dim_annee": models.dim_year(stg),
+        "dim_indicateur": models.dim_indicator(stg, categories),
+        "fact_valeurs": models.fact_values(stg),
+        "fct_indicateurs_ml": models.ml_features(wide),
+    }
     sinks.as_view(stg, catalog.STAGING_VIEW)
     sinks.as_view(wide, catalog.WIDE_VIEW)
 
-    versions: dict[str, str] = {}
-    checked: dict[str, DataFrame] = {"stg_indicateurs": stg, "int_indicateurs": wide}
+    version = sinks.new_version_id()
+    checked = {"stg_indicateurs": stg, "int_indicateurs": wide}
     for name in catalog.STORED_TABLES:
-        root = paths.join(warehouse, name)
-        versions[name] = sinks.write_version(built[name], root)
-        checked[name] = spark.read.parquet(paths.join(root, "_v" + versions[name]))
+        location = paths.join(sinks.version_location(warehouse, version), name)
+        sinks.overwrite(built[name], location)
+        checked[name] = spark.read.parquet(location)
 
     report = materialize(evaluate(checked, models.DECLARED_CHECKS))
     sinks.publish(report, paths.join(warehouse, "quality_report"))
     passed = report.where(~F.col("passed")).isEmpty()
     if passed:
-        for name, version in versions.items():
-            sinks.make_current(spark, paths.join(warehouse, name), version)
+        sinks.make_current(spark, warehouse, version)
 
     counts = [
         checked[name].agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
@@ -77,6 +77,37 @@ def rebuild(raw: DataFrame, categories: DataFrame, warehouse: str) -> RunResult:
     return RunResult(reduce(DataFrame.unionByName, counts), report, passed)
 
 
+def release(raw: DataFrame, categories: DataFrame, warehouse: str) -> RunResult:
+    """Rebuild the warehouse; a failed check ends the run in :class:`CheckFailed`
+    after the report has been written."""
+    result = rebuild(raw, categories, warehouse)
+    result.raise_if_failed()
+    return result
+
+
+def release_in_turn(builds: list[tuple[DataFrame, DataFrame]], warehouse: str) -> DataFrame:
+    """Release several builds (raw log, category lookup) one after the other into
+    one warehouse, going on after a failed one. Per release and stored table:
+    failed checks, whether it was published, and the rows that readers find
+    afterwards (NULL before the first published release)."""
+    spark = builds[0][0].sparkSession
+    rows = []
+    for number, (raw, categories) in enumerate(builds, start=1):
+        try:
+            release(raw, categories, warehouse)
+            published = True
+        except CheckFailed:
+            published = False
+        report = sinks.read_current(spark, paths.join(warehouse, "quality_report"))
+        failed = report.where("failures > 0").count()
+        readable = sinks.current_location(spark, warehouse) is not None
+        rows += [(number, name, failed, published,
+                  sinks.read_current(spark, warehouse, name).count() if readable else None)
+                 for name in catalog.STORED_TABLES]
+    return spark.createDataFrame(
+        rows, "release bigint, table_name string, failed_checks bigint, published boolean, readable_rows bigint")
+
+
 def versioned_staging(raw: DataFrame) -> DataFrame:
     """Staging rows plus the version stamp (load time, fingerprint) of the
     raw row that won, needed to merge later batches by recency."""
@@ -93,26 +124,13 @@ def versioned_staging(raw: DataFrame) -> DataFrame:
     )
 
 
-def write_staging_table(raw: DataFrame, location: str, buckets: int) -> None:
-    """Store the staging model with its version stamps, partitioned by key
-    bucket so later merges rewrite only the buckets they touch."""
-    versioned_staging(raw).withColumn("bucket", sinks.bucket_of(STAGING_KEY, buckets)).write.mode(
-        "overwrite"
-    ).partitionBy("bucket").parquet(location)
-
-
-def merge_into_staging(spark: SparkSession, location: str, batch_raw: DataFrame, buckets: int) -> int:
-    """Merge the raw rows of a new batch into the stored staging table.
-
-    Keys the batch touches take their newest version (a NULL value included);
-    other keys stay as they are, and only the buckets holding touched keys are
-    rewritten. Re-running the same batch gives the same table, so a restart
-    after a stop is safe.
-    """
-    return sinks.upsert_latest(
-        spark, location, versioned_staging(batch_raw), STAGING_KEY, ["_inserted_at", "_row_hash"], buckets
-    )
+def merge_into_staging(batch_raw: DataFrame, location: str, part: int) -> None:
+    """Add the newest version of every key in a batch of raw rows to the stored
+    staging table. Only these rows are written; the newest version, a NULL value
+    included, wins when the table is read. Running a batch again changes nothing."""
+    sinks.write_part(versioned_staging(batch_raw), location, part)
 
 
 def read_staging_table(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.parquet(location).select(*STAGING_COLUMNS)
+    parts = sinks.read_parts(spark, location)
+    return sinks.newest_rows(parts, STAGING_KEY, ["_inserted_at", "_row_hash"]).select(*STAGING_COLUMNS)

@@ -68,6 +68,13 @@ def dim_year(stg: DataFrame) -> DataFrame:
     return star.dimension(stg, key="annee", key_id="annee_id")
 
 
+def repaired_categories(categories: DataFrame) -> DataFrame:
+    """One row per indicator code with its least accepted category; codes without
+    one are left out."""
+    return categories.where(F.col("categorie").isin(*catalog.CATEGORIES)).groupBy("indicator_code").agg(
+        F.min("categorie").alias("categorie"))
+
+
 def dim_indicator(stg: DataFrame, categories: DataFrame) -> DataFrame:
     dims = star.dimension(
         stg,

@@ -39,7 +39,8 @@ from panelspark.sources.tables import (
 SNAPSHOT_AT = datetime(2023, 6, 30, 23, 59, 59, tzinfo=timezone.utc)
 CHANGES_SINCE = datetime(2024, 6, 30, 23, 59, 59, tzinfo=timezone.utc)
 REVISION_THRESHOLD_PCT = 50.0
-STAGING_BUCKETS = 64
+# End of the loads that the first of two releases is built from.
+FIRST_RELEASE_UNTIL = datetime(2023, 12, 31, 23, 59, 59, tzinfo=timezone.utc)
 QUARANTINE_SCHEMA = T.StructType(RAW_SCHEMA.fields + [T.StructField("reason", T.StringType())])
 
 
@@ -260,6 +261,18 @@ def paged_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch.save_pages(fetched, paths.join(run_folder(spark, "fetch"), "api_pages"))
 
 
+def resume_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the pages that a broken fetch run still lacks and request only those;
+    the answers are stored beside a copy of the saved pages."""
+    saved = _pages(spark, data_dir)
+    catalog_df = read_catalog(spark, table_path(data_dir, "series_catalog"))
+    lacking = materialize(page_ops.lacking_pages(saved, catalog_df))
+    location = paths.join(run_folder(spark, "resume"), "api_pages")
+    fetch.save_pages(saved, location)
+    fetch.resume(lacking, fetch.SavedPages(saved), location)
+    return lacking
+
+
 def load_json_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the fetched records through JSON with an inferred schema, cast
     them to the stored record schema, stamp and append them."""
@@ -327,6 +340,16 @@ def growth_by_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.series_growth(_staging(spark, data_dir), ["pays_code", "indicateur_code"], "annee", "valeur")
 
 
+def interpolated_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every series with its missing years filled on a straight line."""
+    return stats.interpolate(_staging(spark, data_dir), ["pays_code", "indicateur_code"], "annee", "valeur")
+
+
+def indicator_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of every pair of indicators over the country-years they share."""
+    return stats.correlations(materialize(_staging(spark, data_dir)), "indicateur_code", ["pays_code", "annee"], "valeur")
+
+
 def star_join_report(spark: SparkSession, data_dir: str) -> DataFrame:
     stg = _staging(spark, data_dir)
     return analysis.star_join_report(
@@ -351,6 +374,11 @@ def gdp_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return learn.forecast(materialize(_features(spark, data_dir)))
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the GDP forecast in past years, each trained on earlier years only."""
+    return learn.backtest(_features(spark, data_dir), range(2011, 2024))
+
+
 def country_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """K-means clusters of countries' recent development profiles."""
     return learn.cluster_countries(materialize(_features(spark, data_dir)))
@@ -437,6 +465,14 @@ def rebuild_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.tables
 
 
+def guarded_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release two builds into one warehouse: the log up to the end of 2023 with a
+    repaired category lookup, then the whole log with the lookup as it stands."""
+    raw, categories = _raw(spark, data_dir), _categories(spark, data_dir)
+    first = (history.as_of(raw, FIRST_RELEASE_UNTIL), models.repaired_categories(categories))
+    return jobs.release_in_turn([first, (raw, categories)], run_folder(spark, "releases"))
+
+
 def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the pending fetch, then rebuild, check and publish every model."""
     sources, target, folder = _run_raw(spark, data_dir, "refresh")
@@ -458,13 +494,13 @@ def publish_features_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the pending fetch and merge the new rows into a stored staging
-    table, rewriting only the buckets of touched keys."""
+    table, writing only the keys that the fetch touches."""
     sources, target, folder = _run_raw(spark, data_dir, "upsert")
     table = paths.join(folder, "stg_indicateurs")
     raw = read_raw(spark, *sources[:1], target=target)
-    jobs.write_staging_table(raw, table, STAGING_BUCKETS)
+    jobs.merge_into_staging(raw, table, part=0)
     batch = ingest_plan.ingest(_pages(spark, data_dir), raw, target, catalog.PENDING_BATCH_TIME)
-    jobs.merge_into_staging(spark, table, batch, STAGING_BUCKETS)
+    jobs.merge_into_staging(batch, table, part=1)
     return jobs.read_staging_table(spark, table)
 
 
@@ -488,14 +524,14 @@ def stream_fingerprint_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     table, checkpoint = _stream_run(spark, "stream-fingerprints")[:2]
     stream = streaming.read_raw_stream(spark, table_path(data_dir, "raw_observations"))
     streaming.run_until_caught_up(streaming.fingerprint_stream(stream, table, checkpoint))
-    return spark.read.parquet(table).select("row_hash", "first_at", "copies")
+    return sinks.newest_rows(sinks.read_parts(spark, table), ["row_hash"])
 
 
 def stream_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     table, checkpoint = _stream_run(spark, "stream-daily")[:2]
     stream = streaming.read_raw_stream(spark, table_path(data_dir, "raw_observations"))
     streaming.run_until_caught_up(streaming.daily_counts_stream(stream, table, checkpoint))
-    return spark.read.parquet(table).select("window_start", "row_count", "null_value_count")
+    return sinks.newest_rows(sinks.read_parts(spark, table), ["window_start"])
 
 
 def stream_revision_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -505,7 +541,7 @@ def stream_revision_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     streaming.run_until_caught_up(
         streaming.revision_alert_stream(stream, values, sink, checkpoint, REVISION_THRESHOLD_PCT)
     )
-    return spark.read.parquet(sink)
+    return streaming.current_alerts(spark, sink)
 
 
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -518,7 +554,7 @@ def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest saved pages as a stream into this run's part of the raw log."""
     sources, target, folder = _run_raw(spark, data_dir, "stream-pages")
-    checkpoint = paths.join(folder, "checkpoint")
+    held, checkpoint = paths.join(folder, "held_pages"), paths.join(folder, "checkpoint")
     pages = streaming.read_page_stream(spark, table_path(data_dir, "api_pages"))
-    streaming.run_until_caught_up(streaming.page_ingest_stream(pages, sources[:1], target, checkpoint))
+    streaming.run_until_caught_up(streaming.page_ingest_stream(pages, sources[:1], target, held, checkpoint))
     return read_raw(spark, target=target)

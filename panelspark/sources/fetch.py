@@ -113,6 +113,13 @@ def fetch_all_pages(requests: DataFrame, fetch) -> DataFrame:
     return first.unionByName(fetch(more))
 
 
+def resume(lacking: DataFrame, fetch, location: str) -> None:
+    """Request every page of the given runs once and add the answers to the pages
+    stored at ``location``."""
+    pages = F.explode(F.sequence("from_page", "to_page")).alias("page")
+    fetch(lacking.select("series", pages)).write.mode("append").parquet(location)
+
+
 def save_pages(pages: DataFrame, location: str) -> DataFrame:
     """Write fetched pages once and return them read back from the files."""
     pages.write.mode("overwrite").parquet(location)

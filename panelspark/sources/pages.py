@@ -9,7 +9,7 @@ second element is an array.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.schema import RECORD_FIELDS, RECORD_SCHEMA
@@ -151,6 +151,39 @@ def reconcile_counts(pages: DataFrame) -> DataFrame:
     )
 
 
+def page_counts(pages: DataFrame) -> DataFrame:
+    """Per series the number of pages it announces: the greatest ``pages`` of its
+    valid pages, where a missing one counts as 1."""
+    v = parse_body(F.col("body"))
+    valid = page_error(F.col("status"), F.col("body")).isNull()
+    announced = F.coalesce(F.try_variant_get(v, "$[0].pages", "bigint"), F.lit(1))
+    return pages.groupBy("series").agg(
+        F.greatest(F.max(F.when(valid, announced)), F.lit(1)).cast("long").alias("pages"))
+
+
+def complete_series(pages: DataFrame) -> DataFrame:
+    """Series of which every announced page was saved, good or bad."""
+    saved = pages.select("series", "page").distinct()
+    return (saved.join(page_counts(pages), "series").where(F.col("page").between(1, F.col("pages")))
+            .groupBy("series", "pages").count().where("count = pages").select("series"))
+
+
+def lacking_pages(pages: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Runs of announced pages of which no valid copy was saved, for every active
+    series of the catalogue and every series with a saved page."""
+    valid = page_error(F.col("status"), F.col("body")).isNull()
+    active = catalog.where("active").select(F.col("series_code").alias("series"), F.lit(1).cast("long").alias("pages"))
+    counts = page_counts(pages).unionByName(active).groupBy("series").agg(F.max("pages").alias("pages"))
+    saved = pages.where(valid).select("series", "page").distinct()
+    inside = saved.join(counts, "series").where(F.col("page").between(1, F.col("pages"))).select("series", "page")
+    # A run ends before each saved page, and before the page after the last.
+    ends = inside.unionByName(counts.select("series", (F.col("pages") + 1).alias("page")))
+    previous = F.coalesce(F.lag("page").over(Window.partitionBy("series").orderBy("page")), F.lit(0))
+    return (ends.withColumn("from_page", previous + 1).where("from_page < page")
+            .select("series", "from_page", (F.col("page") - 1).alias("to_page"),
+                    (F.col("page") - F.col("from_page")).alias("lacking_pages")))
+
+
 def record_json(pages: DataFrame) -> DataFrame:
     """One JSON text per record of valid pages (column ``value``), for loaders
     that infer the record schema from the data."""

@@ -7,10 +7,14 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from panelspark.operators.clean import latest_per_key
 from panelspark.sources import paths
 
+PART = "part"
 _VERSION_PREFIX = "_v"
 _PUBLISHED_SUFFIX = ".published"
 
@@ -50,27 +54,24 @@ def new_version_id() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def write_version(df: DataFrame, root: str, partition_by: list[str] | None = None,
-                  version: str | None = None) -> str:
-    """Write a complete new version of a table under ``root`` without making it
-    current. Returns the version id."""
-    version = version or new_version_id()
-    overwrite(df, paths.join(root, _VERSION_PREFIX + version), partition_by)
-    return version
+def version_location(root: str, version: str) -> str:
+    return paths.join(root, _VERSION_PREFIX + version)
 
 
 def make_current(spark: SparkSession, root: str, version: str) -> None:
     """Switch readers to a fully written version by creating its marker file.
 
     Readers pick the greatest published version, so they see either the old
-    folder or the new one, never a mix of partitions from both.
+    folder or the new one, never a mix of both. A version may hold several
+    tables, which then change together.
     """
-    paths.touch(spark, paths.join(root, _VERSION_PREFIX + version + _PUBLISHED_SUFFIX))
+    paths.touch(spark, version_location(root, version) + _PUBLISHED_SUFFIX)
 
 
 def publish(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
     """Write a new version of the table and make it current."""
-    version = write_version(df, root, partition_by)
+    version = new_version_id()
+    overwrite(df, version_location(root, version), partition_by)
     make_current(df.sparkSession, root, version)
     return version
 
@@ -87,46 +88,57 @@ def current_location(spark: SparkSession, root: str) -> str | None:
     return paths.join(root, _VERSION_PREFIX + published[-1])
 
 
-def read_current(spark: SparkSession, root: str) -> DataFrame:
-    """Read the current published version of a table."""
+def read_current(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Read the current published version: of a table, or of one of the tables
+    that a warehouse publishes together."""
     location = current_location(spark, root)
     if location is None:
         raise FileNotFoundError(f"no published version under {root}")
-    return spark.read.parquet(location)
-
+    return spark.read.parquet(paths.join(location, table) if table else location)
 
-def bucket_of(keys: list[str], buckets: int):
-    """Hash bucket of a key, used to partition tables that take keyed merges."""
-    from pyspark.sql import functions as F
 
+def bucket_of(keys: list[str], buckets: int) -> Column:
+    """Hash bucket of a key; a table stored by bucket is read only where needed."""
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def upsert_latest(spark: SparkSession, location: str, updates: DataFrame, keys: list[str],
-                  order_by: list[str], buckets: int) -> int:
-    """Merge ``updates`` into a bucketed Parquet table: per key, the row with
-    the greatest ``order_by`` tuple wins among the stored row and the updates.
+def write_part(df: DataFrame, location: str, part: int, partition_by: list[str] | None = None) -> None:
+    """Add the rows of one batch to a table made of parts.
 
-    Only buckets the updates touch are read and rewritten (dynamic partition
-    overwrite); the merged buckets are checkpointed first because a job may
-    not overwrite files it is reading. Merging the same updates twice gives
-    the same table, so a retried batch is harmless. Returns the number of
-    buckets rewritten.
+    Files of other batches are never touched. A part that is already complete
+    stays as it is; one cut short by a stop gets its rows again, so readers that
+    keep the newest row of each key see every row once.
     """
-    from pyspark.sql import functions as F
-
-    from panelspark.operators.clean import latest_per_key
-    from panelspark.session import materialize
-
-    incoming = updates.withColumn("bucket", bucket_of(keys, buckets))
-    touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
-    if not touched:
-        return 0
-    if paths.exists(spark, location):
-        current = spark.read.parquet(location).where(F.col("bucket").isin(touched))
-        incoming = current.unionByName(incoming.select(*current.columns))
-    merged = materialize(latest_per_key(incoming, keys, order_by))
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "bucket"
-    ).parquet(location)
-    return len(touched)
+    folder = paths.join(location, f"{PART}={part}")
+    if paths.exists(df.sparkSession, paths.join(folder, "_SUCCESS")):
+        return
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(folder)
+
+
+def read_parts(spark: SparkSession, location: str, schema: T.StructType | None = None) -> DataFrame:
+    """All parts of a table, with the number of each row's batch in ``part``.
+    With a schema, a table that has no part yet is empty."""
+    if schema is None:
+        return spark.read.parquet(location)
+    schema = T.StructType([*schema.fields, T.StructField(PART, T.LongType())])
+    if not paths.exists(spark, location):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(location)
+
+
+def newest_rows(parts: DataFrame, keys: list[str], order_by: list[str] | None = None) -> DataFrame:
+    """The current table: per key the row with the greatest ``order_by``, by
+    default that of the latest batch."""
+    return latest_per_key(parts, keys, order_by or [PART]).drop(PART)
+
+
+def fold_parts(spark: SparkSession, location: str, folded: str, keys: list[str],
+               order_by: list[str] | None = None) -> None:
+    """Write the current rows as one part of a new table at ``folded``, numbered
+    like the latest batch, so the next batches can go on from there."""
+    parts = read_parts(spark, location)
+    latest = parts.agg(F.max(PART)).first()[0]
+    write_part(newest_rows(parts, keys, order_by), folded, latest)

@@ -1,6 +1,7 @@
 """Structured Streaming jobs over the raw log and the saved page responses."""
 
 from panelspark.streaming.jobs import (
+    current_alerts,
     daily_counts_stream,
     fingerprint_stream,
     latest_upsert_stream,
@@ -13,6 +14,7 @@ from panelspark.streaming.jobs import (
 )
 
 __all__ = [
+    "current_alerts",
     "daily_counts_stream",
     "fingerprint_stream",
     "latest_upsert_stream",

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from panelspark import streaming
 from panelspark.operators import clean, history
 from panelspark.plans import jobs, models
+from panelspark.sources import paths, sinks
 from panelspark.sources.tables import read_raw, table_path
+from tests.builders import B1, B2, body, page_frame, raw_frame, raw_row, record
 from tests.compare import same_rows
 
 
@@ -74,12 +76,12 @@ def test_streams_equal_batch(spark, sf0001):
     assert same_rows([tuple(r) for r in got], [tuple(r) for r in models.staging_long(raw).collect()])[0]
 
     out = run_twice(spark, lambda s, o, c, w: streaming.fingerprint_stream(s, o, c), files)
-    got = spark.read.parquet(out).select("row_hash", "first_at", "copies").collect()
+    got = sinks.newest_rows(sinks.read_parts(spark, out), ["row_hash"]).collect()
     want = raw.groupBy("row_hash").agg(F.min("inserted_at"), F.count(F.lit(1))).collect()
     assert same_rows([tuple(r) for r in got], [tuple(r) for r in want])[0]
 
     out = run_twice(spark, lambda s, o, c, w: streaming.daily_counts_stream(s, o, c), files)
-    got = spark.read.parquet(out).select("window_start", "row_count", "null_value_count").collect()
+    got = sinks.newest_rows(sinks.read_parts(spark, out), ["window_start"]).collect()
     want = raw.groupBy(F.window("inserted_at", "1 day").start).agg(
         F.count(F.lit(1)), F.count_if(F.col("value").isNull())
     ).collect()
@@ -90,6 +92,71 @@ def test_streams_equal_batch(spark, sf0001):
         lambda s, o, c, w: streaming.revision_alert_stream(s, os.path.join(w, "values"), o, c),
         files,
     )
-    got = spark.read.parquet(out).collect()
+    got = streaming.current_alerts(spark, out).collect()
     want = history.large_changes(history.value_changes(raw), 50.0).collect()
     assert same_rows([tuple(r) for r in got], [tuple(r) for r in want])[0]
+
+
+def by_year(rows):
+    return sorted(rows, key=lambda r: r.annee)
+
+
+def arrive(frame, folder, number):
+    frame.coalesce(1).write.parquet(os.path.join(folder, f"arrived={number}"))
+
+
+def test_a_late_row_withdraws_an_alert(spark):
+    work = tempfile.mkdtemp(prefix="alerts-")
+    source, values, sink, checkpoint = (os.path.join(work, d) for d in ("source", "values", "sink", "checkpoint"))
+    between = B1 + (B2 - B1) / 2
+    standing = []
+    for number, rows in enumerate([
+        [raw_row("AAA", "Alpha", "2001", None, 10.0, B1), raw_row("AAA", "Alpha", "2001", None, 100.0, B2)],
+        [raw_row("AAA", "Alpha", "2001", None, 90.0, between)],
+    ]):
+        arrive(raw_frame(spark, rows), source, number)
+        stream = streaming.read_raw_stream(spark, source)
+        streaming.run_until_caught_up(streaming.revision_alert_stream(stream, values, sink, checkpoint))
+        standing.append([(r.changed_at.month, r.old_value, r.new_value)
+                         for r in streaming.current_alerts(spark, sink).collect()])
+    assert standing == [[(2, 10.0, 100.0)], [(1, 10.0, 90.0)]]
+
+
+def test_a_late_bad_page_discards_its_whole_series(spark):
+    work = tempfile.mkdtemp(prefix="pages-")
+    source, log, target, held, checkpoint = (
+        os.path.join(work, d) for d in ("source", "log", "target", "held", "checkpoint"))
+    raw_frame(spark, []).write.parquet(log)
+    seen = []
+    for number, rows in enumerate([
+        [("BAD", 1, 200, body([record("AAA", "2001", "BAD", 1.0)], pages=2)),
+         ("GOOD", 1, 200, body([record("AAA", "2001", "GOOD", 2.0)], pages=2)),
+         ("ONE", 1, 200, body([record("AAA", "2001", "ONE", 3.0)]))],
+        [("BAD", 2, 500, "error"), ("GOOD", 2, 200, body([record("AAA", "2002", "GOOD", 4.0)], pages=2, page=2))],
+    ]):
+        arrive(page_frame(spark, rows), source, number)
+        pages = streaming.read_page_stream(spark, source)
+        streaming.run_until_caught_up(streaming.page_ingest_stream(pages, [log], target, held, checkpoint))
+        seen.append(sorted(r.value for r in read_raw(spark, target=target).collect()))
+    assert seen == [[3.0], [2.0, 3.0, 4.0]]
+
+
+def test_a_merge_cut_short_loses_no_row(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="merge-"), "staging")
+    stored = raw_frame(spark, [raw_row("AAA", "Alpha", str(y), "X", 1.0, B1) for y in range(2000, 2010)])
+    batch = raw_frame(spark, [raw_row("AAA", "Alpha", str(y), "X", None, B2) for y in range(2005, 2012)])
+    jobs.merge_into_staging(stored, table, part=0)
+    # A stop left some of the batch's files, but no mark that it is complete.
+    jobs.merge_into_staging(batch.limit(2), table, part=1)
+    os.remove(os.path.join(table, "part=1", "_SUCCESS"))
+    jobs.merge_into_staging(batch, table, part=1)
+    files = paths.list_names(spark, os.path.join(table, "part=1"))
+    jobs.merge_into_staging(batch, table, part=1)
+    assert paths.list_names(spark, os.path.join(table, "part=1")) == files
+    want = models.staging_long(stored.unionByName(batch)).collect()
+    assert by_year(jobs.read_staging_table(spark, table).collect()) == by_year(want) and len(want) == 12
+
+    folded = table + "-folded"
+    sinks.fold_parts(spark, table, folded, ["pays_code", "annee", "indicateur_code"], ["_inserted_at", "_row_hash"])
+    assert spark.read.parquet(folded).count() == 12
+    assert by_year(jobs.read_staging_table(spark, folded).collect()) == by_year(want)

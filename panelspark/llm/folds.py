@@ -18,12 +18,17 @@ def sample_per_class(docs: DataFrame, classes: DataFrame, per_class: int) -> Dat
 
     ``classes`` has ``doc_id`` and ``class``; rows where either is NULL are left
     out. The draw itself moves only ids, and its bounded result is what the
-    texts are looked up with.
+    texts are looked up with. Ids whose hash lies far above the place where the
+    draw ends are left out before ranking, so however large a class is, about
+    twice ``per_class`` ids of it are ranked.
     """
-    order = Window.partitionBy("class").orderBy(F.xxhash64("doc_id"), "doc_id")
-    drawn = (classes.where("doc_id IS NOT NULL AND class IS NOT NULL")
-             .select("doc_id", "class").withColumn("nth", F.row_number().over(order))
-             .where(F.col("nth") <= per_class).drop("nth"))
+    known = classes.where("doc_id IS NOT NULL AND class IS NOT NULL").select(
+        "doc_id", "class", F.xxhash64("doc_id").alias("hash"))
+    share = known.groupBy("class").agg((F.lit(2.0 * per_class + 100) / F.count("*")).alias("share"))
+    low = F.col("hash") / F.lit(2.0 ** 64) + 0.5 < F.col("share")
+    order = Window.partitionBy("class").orderBy("hash", "doc_id")
+    drawn = (known.join(F.broadcast(share), "class").where(low).withColumn("nth", F.row_number().over(order))
+             .where(F.col("nth") <= per_class).select("doc_id", "class"))
     sizes = docs["n_chars"] if "n_chars" in docs.columns else F.lit(None)
     return (docs.where("text IS NOT NULL").select("doc_id", "text", sizes.cast("long").alias("n_chars"))
             .join(F.broadcast(drawn), "doc_id").select("text", "n_chars", "class"))

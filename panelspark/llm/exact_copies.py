@@ -13,8 +13,13 @@ from pyspark.sql import functions as F
 
 from panelspark.session import materialize, run_folder
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+#: State on disk. Without preallocated files, each of many partitions takes only
+#: the space of its own entries instead of some 4 MB more.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 #: Parts in which a large group of copies is compared.
 SALTS = 16
 
@@ -38,8 +43,9 @@ def update_state(spark: SparkSession, records: str, checkpoint: str, files_per_b
     Run it again after more records have been written and it continues where it
     stopped; a run that broke off is resumed from its last whole batch.
     """
-    before = spark.conf.get(PROVIDER, None)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_STORE}
+    for name, value in STATE_STORE.items():
+        spark.conf.set(name, value)
     try:
         incoming = (spark.readStream.schema("text_sha256 string, doc_id long, locator long")
                     .option("maxFilesPerTrigger", files_per_batch).parquet(records))
@@ -52,7 +58,8 @@ def update_state(spark: SparkSession, records: str, checkpoint: str, files_per_b
         return materialize(stored.select(F.col("key.text_sha256"), F.col(stays).alias("stays"),
                                          F.col(group_size).alias("group_size")))
     finally:
-        spark.conf.unset(PROVIDER) if before is None else spark.conf.set(PROVIDER, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def check_bytes(docs: DataFrame, state: DataFrame) -> None:

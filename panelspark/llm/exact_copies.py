@@ -8,7 +8,7 @@ copies of an earlier one. Where a digest was hit again, the full bytes decide.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.session import materialize, run_folder
@@ -28,11 +28,11 @@ class DigestCollision(RuntimeError):
     """Different texts with one SHA-256 digest."""
 
 
-def arrivals(docs: DataFrame) -> DataFrame:
+def arrivals(docs: DataFrame, place: Column | None = None) -> DataFrame:
     """One record per document: digest of its text (NULL counts as empty),
-    doc_id, and the row's place in the input."""
+    doc_id, and the row's place in the input, or ``place`` if given."""
     return docs.select(F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("text_sha256"), "doc_id",
-                       F.monotonically_increasing_id().alias("locator"))
+                       (F.monotonically_increasing_id() if place is None else place).alias("locator"))
 
 
 def update_state(spark: SparkSession, records: str, checkpoint: str, files_per_batch: int = 1000) -> DataFrame:
@@ -79,6 +79,17 @@ def check_bytes(docs: DataFrame, state: DataFrame) -> None:
         raise DigestCollision(differing[0]["text_sha256"])
 
 
+def _judge(docs: DataFrame, records: DataFrame) -> DataFrame:
+    """The ``records`` of ``docs``, each beside the state of its digest."""
+    spark = docs.sparkSession
+    folder = run_folder(spark, "copies")
+    stored = f"{folder}/records"
+    records.write.parquet(stored)
+    state = update_state(spark, stored, f"{folder}/state")
+    check_bytes(docs, state)
+    return spark.read.schema("text_sha256 string, doc_id long, locator long").parquet(stored).join(state, "text_sha256")
+
+
 def find_copies(docs: DataFrame) -> DataFrame:
     """Group documents with identical texts; the largest doc_id of a group stays.
 
@@ -87,13 +98,18 @@ def find_copies(docs: DataFrame) -> DataFrame:
     its text, one stays. A NULL doc_id ranks below all others. Other columns are
     ignored.
     """
-    spark = docs.sparkSession
-    folder = run_folder(spark, "copies")
-    records = f"{folder}/records"
-    arrivals(docs).write.parquet(records)
-    state = update_state(spark, records, f"{folder}/state")
-    check_bytes(docs, state)
-    rows = spark.read.schema("text_sha256 string, doc_id long, locator long").parquet(records)
-    return rows.join(state, "text_sha256").select(
+    return _judge(docs, arrivals(docs)).select(
         "doc_id", F.col("stays.doc_id").alias("keep_id"), "group_size",
         (F.col("locator") == F.col("stays.locator")).alias("kept"), "text_sha256")
+
+
+def drop_copies(docs: DataFrame) -> DataFrame:
+    """The rows that ``find_copies`` marks as kept, with all their columns.
+
+    A doc_id may be repeated or NULL, so rows are told apart by their place. It is
+    stored with them, because a frame computed twice may come in another order.
+    """
+    placed = materialize(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("locator")))
+    texts = placed.select("row.doc_id", "row.text", "locator")
+    copies = _judge(texts, arrivals(texts, F.col("locator"))).where("locator <> stays.locator").select("locator")
+    return placed.join(copies, "locator", "left_anti").select("row.*")

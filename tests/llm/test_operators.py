@@ -209,3 +209,16 @@ def test_pipeline_stages_keep_columns_and_take_effect(spark, texts):
         assert left.count() <= before.count()
     ids = {row["doc_id"] for row in left.collect()}
     assert set(range(15)) <= ids and len(ids & {18, 19, 20, 21}) == 1
+
+
+def test_one_row_of_each_text_is_left_when_ids_repeat_or_are_missing(spark):
+    import corpus_pipeline
+
+    rows = [(1, "stored twice"), (1, "stored twice"), (None, "no id"), (None, "no id"), (None, "one id"), (2, "one id"),
+            (3, "alone"), (4, None), (5, "")]
+    docs = spark.createDataFrame([(*row, "xx", i) for i, row in enumerate(rows)],
+                                 "doc_id long, text string, lang string, locator int")
+    left = dict(corpus_pipeline.STAGES)["exact copies"](spark, docs, "")
+    assert left.columns == docs.columns
+    assert sorted((row["text"], row["doc_id"]) for row in left.collect()) == [
+        ("", 5), ("alone", 3), ("no id", None), ("one id", 2), ("stored twice", 1)]

@@ -52,7 +52,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place what is left into training sequences."""
+    """Pack the token ids of what is left into training sequences."""
     return packing.pack(docs, bpe.vocabulary_path())
 
 

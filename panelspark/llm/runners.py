@@ -58,7 +58,8 @@ def licence_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in training sequences of 4096 tokens."""
-    return packing.pack(_read(spark, data_dir, "documents"), bpe.vocabulary_path(), capacity=4096, end_id=1)
+    packed = packing.pack(_read(spark, data_dir, "documents"), bpe.vocabulary_path(), capacity=4096, end_id=1)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

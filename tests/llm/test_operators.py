@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import hashlib
 import random
-import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -71,9 +70,9 @@ def test_packing_is_gapless_and_holds_every_token(docs, texts, empty):
         sequences[row["sequence_id"]].append((row["offset"], row["length"]))
     for doc_id, text in texts:
         ids = np.array(library.encode(text or "", add_special_tokens=False).ids + [1], "<u4")
-        want = [(i, at, len(ids[at:at + 100]), zlib.crc32(ids[at:at + 100].tobytes()))
+        want = [(i, at, len(ids[at:at + 100]), ids[at:at + 100].tobytes())
                 for i, at in enumerate(range(0, len(ids), 100))]
-        assert sorted((r["piece"], r["start"], r["length"], r["ids_crc32"]) for r in pieces[doc_id]) == want
+        assert sorted((r["piece"], r["start"], r["length"], bytes(r["ids"])) for r in pieces[doc_id]) == want
     for places in sequences.values():
         at = 0
         for offset, length in sorted(places):
@@ -222,3 +221,18 @@ def test_one_row_of_each_text_is_left_when_ids_repeat_or_are_missing(spark):
     assert left.columns == docs.columns
     assert sorted((row["text"], row["doc_id"]) for row in left.collect()) == [
         ("", 5), ("alone", 3), ("no id", None), ("one id", 2), ("stored twice", 1)]
+
+
+def test_last_stage_returns_the_sequences_themselves(spark, docs, texts):
+    import corpus_pipeline
+
+    library = Tokenizer.from_file(bpe.vocabulary_path())
+    rows = sorted(corpus_pipeline.STAGES[-1][1](spark, docs, "").collect(), key=lambda row: row["offset"])
+    sequences = defaultdict(bytes)
+    for row in rows:
+        sequences[row["sequence_id"]] += row["ids"]
+    for row in rows:
+        ids = library.encode(dict(texts)[row["doc_id"]] or "", add_special_tokens=False).ids + [1]
+        packed = np.frombuffer(sequences[row["sequence_id"]], "<u4")
+        assert packed[row["offset"]:row["offset"] + len(ids)].tolist() == ids
+    assert len(rows) == len(texts)

@@ -42,6 +42,18 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return _distances(points, centres).argmin(1)
 
 
+def _apart(points: np.ndarray, centres: np.ndarray, gap: float) -> np.ndarray:
+    """The centres that have points, largest first, without those closer than
+    ``gap`` to one that stays."""
+    sizes = np.bincount(_nearest(points, centres), minlength=len(centres))
+    near = _distances(centres, centres) < gap ** 2
+    stays = []
+    for i in np.argsort(-sizes, kind="stable"):
+        if sizes[i] and not near[i, stays].any():
+            stays.append(i)
+    return centres[stays]
+
+
 def unit_vector(components: list | None) -> np.ndarray | None:
     """The vector at length one, or None if it is NULL, zero or not all finite."""
     if not components or None in components:
@@ -52,8 +64,9 @@ def unit_vector(components: list | None) -> np.ndarray | None:
 
 
 class ProductQuantiser:
-    def __init__(self, sample: np.ndarray, lists: int):
-        self.lists = _centres(sample, lists)
+    def __init__(self, sample: np.ndarray, lists: int, gap: float):
+        sample = np.unique(sample, axis=0)
+        self.lists = _apart(sample, _centres(sample, lists), gap)
         rest = sample - self.lists[_nearest(sample, self.lists)]
         self.parts = np.array_split(np.arange(sample.shape[1]), min(SUBSPACES, sample.shape[1]))
         self.codebooks = [_centres(rest[:, part], CODES) for part in self.parts]
@@ -136,7 +149,8 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.93, probes: int = 2
     units = units.where(F.size("vector") == sizes[0]["n"])
     drawn = np.array([row["vector"] for row in units.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample)
                       .select("vector").collect()])
-    model = ProductQuantiser(drawn, max(1, min(2048, sizes[0]["count"] // list_size)))
+    model = ProductQuantiser(drawn, max(1, min(2048, sizes[0]["count"] // list_size)),
+                             math.sqrt(max(0, 2 - 2 * threshold)) / 2)
 
     def nearest_lists(vec_id, label, vector):
         order = np.argsort(_distances(np.array([vector]), model.lists)[0], kind="stable")

@@ -163,6 +163,28 @@ def test_near_vectors_match_brute_force(spark):
     assert vectors.near_duplicates(frame.limit(0)).count() == 0
 
 
+def _near_on_sphere(spark, copies):
+    """Made-up vectors: 1200 around a sphere, and many near or exact copies of one."""
+    rng = np.random.default_rng(6)
+    points = np.concatenate([rng.normal(size=(1200, 3)), copies])
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    frame = spark.createDataFrame([(i, p.tolist(), 1) for i, p in enumerate(points)],
+                                  "vec_id long, embedding array<double>, label int")
+    found = {r["vec_id"]: r["n_links"] for r in vectors.near_duplicates(frame, list_size=10, block=500).collect()}
+    return [found[i] for i in range(len(points))], ((points @ points.T >= 0.93).sum(1) - 1).tolist()
+
+
+def test_no_link_is_lost_around_many_equal_vectors(spark):
+    found, want = _near_on_sphere(spark, np.array([[1.0, 2.0, 2.0]]).repeat(1200, 0))
+    assert found == want
+
+
+def test_no_link_is_lost_around_many_nearly_equal_vectors(spark):
+    noise = np.random.default_rng(7).normal(0, 0.01, (1200, 3))
+    found, want = _near_on_sphere(spark, np.array([[1.0, 2.0, 2.0]]) + noise)
+    assert found == want
+
+
 def test_classifiers_tell_held_out_documents_apart(spark):
     """Invented prose of two languages; poor text is shouted, toxic text insults."""
     rng = random.Random(3)

@@ -5,6 +5,10 @@ subtracting the list's centre is coded per subspace. A query visits its nearest
 lists of the same label, sums table entries to get its distance to each coded
 vector, and computes the exact cosine where that distance leaves room for a
 link: a vector is at most its own coding error away from its code.
+
+Equal vectors are indexed once, with their number. Lists whose centres nearly
+coincide are one list, so that a dense group doesn't use up a query's visits;
+what makes a list long is dealt out in blocks instead.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,34 +91,40 @@ class ProductQuantiser:
         return np.sqrt(np.maximum(total, 0))
 
 
-def _local_links(model: ProductQuantiser, threshold: float, group: pd.DataFrame) -> pd.DataFrame:
-    """Links between the queries and the stored vectors of one block of a list:
-    per vector its number of links (queries only) and the smallest id that it
-    reaches within the block."""
-    stored, asking = group[~group["asks"]], group[group["asks"]]
-    at, reach = int(group["list"].iloc[0]), math.sqrt(2 - 2 * threshold) + 1e-6
-    points, queries = (np.stack(part["vector"].to_list()) if len(part) else np.zeros((0, model.lists.shape[1]))
-                       for part in (stored, asking))
+def _merge(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Give positions linked by ``a`` and ``b`` one root, the smallest of theirs."""
+    while (apart := root[a] != root[b]).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
+def _local_links(model: ProductQuantiser, reach: float, threshold: float, group: pd.DataFrame) -> pd.DataFrame:
+    """Links between a block of queries and a block of a list's stored vectors:
+    per linked vector the number of vectors it links with (queries only) and the
+    smallest id that it reaches within the blocks."""
+    asks, at = group["asks"].to_numpy(), int(group["list"].iloc[0])
+    if asks.all() or not asks.any():
+        return pd.DataFrame({"vec_id": [], "reaches": [], "n_links": []}, dtype="int64")
+    vectors, copies = np.stack(group["vector"].to_list()), group["copies"].to_numpy()[~asks]
+    points, queries = vectors[~asks], vectors[asks]
     codes, errors = model.encode(points, at)
-    ids, own = stored["vec_id"].to_numpy(), asking["vec_id"].to_numpy()
-    pairs = []
+    ids, places = np.unique(group["vec_id"].to_numpy(), return_inverse=True)
+    own, stored = places[asks], places[~asks]
+    root, n_links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
     for start in range(0, len(queries), 512):
         rows, columns = np.nonzero(model.distances(queries[start:start + 512], codes, at) <= reach + errors)
         rows += start
         for step in range(0, len(rows), 100_000):
             r, c = rows[step:step + 100_000], columns[step:step + 100_000]
-            close = (np.einsum("ij,ij->i", queries[r], points[c]) >= threshold) & (own[r] != ids[c])
-            pairs.append((r[close], c[close]))
-    rows, columns = (np.concatenate(x) if pairs else np.zeros(0, int) for x in (zip(*pairs) if pairs else ((), ())))
-    least, least_own = ids.copy(), own.copy()
-    while True:
-        before = least.sum(dtype=object) + least_own.sum(dtype=object)
-        np.minimum.at(least_own, rows, least[columns])
-        np.minimum.at(least, columns, least_own[rows])
-        if least.sum(dtype=object) + least_own.sum(dtype=object) == before:
-            break
-    return pd.DataFrame({"vec_id": np.concatenate([own, ids]), "reaches": np.concatenate([least_own, least]),
-                         "n_links": np.concatenate([np.bincount(rows, minlength=len(own)), np.zeros(len(ids), int)])})
+            close = (np.einsum("ij,ij->i", queries[r], points[c]) >= threshold) & (own[r] != stored[c])
+            r, c = r[close], c[close]
+            np.add.at(n_links, own[r], copies[c])
+            root = _merge(root, own[r], stored[c])
+    linked = (n_links > 0) | (root != np.arange(len(ids)))
+    return pd.DataFrame({"vec_id": ids, "reaches": ids[root], "n_links": n_links})[linked]
 
 
 def near_duplicates(vectors: DataFrame, threshold: float = 0.93, probes: int = 24, sample: int = 20_000,
@@ -126,51 +137,69 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.93, probes: int = 2
     hold NULL or non-finite components, link with nothing. Repeated vec_ids count
     as one vector. Other columns are ignored.
 
-    The quantiser is fitted on at most ``sample`` vectors; every vector is
-    indexed and asks its ``probes`` nearest lists. Lists over ``block`` vectors
-    are split, and queries visit each part.
+    The quantiser is fitted on at most ``sample`` distinct vectors; every distinct
+    vector is indexed and asks its ``probes`` nearest lists. Over ``block`` vectors,
+    those of a list and those that ask it are split, and each pair of parts is
+    compared on its own.
     """
-    spark = vectors.sparkSession
+    reach = math.sqrt(max(0, 2 - 2 * threshold)) + 1e-6
 
     def unit(vec_id, label, embedding):
         vector = unit_vector(embedding)
         if vector is not None:
-            yield vec_id, label, vector
+            yield vec_id, label, xxhash.xxh3_128_hexdigest((vector + 0.0).tobytes()), vector
 
     units = materialize(flat_map(vectors.where("vec_id IS NOT NULL AND label IS NOT NULL")
                                  .selectExpr("vec_id", "CAST(label AS STRING) AS label", "embedding")
                                  .dropDuplicates(["vec_id"]),
-                                 ["vec_id", "label", "embedding"], "vec_id long, label string, vector array<double>", unit))
+                                 ["vec_id", "label", "embedding"],
+                                 "vec_id long, label string, digest string, vector array<double>", unit))
     everything = vectors.where("vec_id IS NOT NULL").select("vec_id").distinct()
     sizes = units.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").limit(1).collect()
     if not sizes:
         return everything.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                                  F.lit(True).alias("kept"))
     units = units.where(F.size("vector") == sizes[0]["n"])
-    drawn = np.array([row["vector"] for row in units.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample)
+    groups = materialize(units.groupBy("label", "digest")
+                         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")))
+    distinct = materialize(units.join(groups.select(F.col("first_id").alias("vec_id"), "copies"), "vec_id")
+                           .select("vec_id", "label", "copies", "vector"))
+    drawn = np.array([row["vector"] for row in distinct.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample)
                       .select("vector").collect()])
-    model = ProductQuantiser(drawn, max(1, min(2048, sizes[0]["count"] // list_size)),
-                             math.sqrt(max(0, 2 - 2 * threshold)) / 2)
+    model = ProductQuantiser(drawn, max(1, min(2048, distinct.count() // list_size)), reach / 2)
 
-    def nearest_lists(vec_id, label, vector):
+    def nearest_lists(vec_id, label, copies, vector):
         order = np.argsort(_distances(np.array([vector]), model.lists)[0], kind="stable")
-        yield vec_id, label, vector, order[:probes].tolist()
-
-    listed = materialize(flat_map(units, ["vec_id", "label", "vector"],
-                                  "vec_id long, label string, vector array<double>, lists array<int>", nearest_lists))
-    blocks = (listed.groupBy("label", F.col("lists")[0].alias("list")).count()
-              .select("label", "list", F.ceil(F.col("count") / block).alias("blocks")))
-    row = ["vec_id", "label", "vector"]
-    stored = (listed.select(*row, F.col("lists")[0].alias("list"), F.lit(False).alias("asks")).join(blocks, ["label", "list"])
-              .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks"))))
-    asking = (listed.select(*row, F.explode("lists").alias("list"), F.lit(True).alias("asks"))
-              .join(blocks, ["label", "list"]).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+        yield vec_id, label, copies, vector, order[:probes].tolist()
+
+    row = ["vec_id", "label", "copies", "vector"]
+    listed = materialize(flat_map(distinct, row, "vec_id long, label string, copies long, vector array<double>, "
+                                  "lists array<int>", nearest_lists))
+    stored = listed.select(*row, F.col("lists")[0].alias("list"), F.lit(False).alias("asks"))
+    asking = listed.select(*row, F.explode("lists").alias("list"), F.lit(True).alias("asks"))
+    parts = F.ceil(F.count("*") / block)
+    blocks = (stored.groupBy("label", "list").agg(parts.alias("stored_parts"))
+              .join(asking.groupBy("label", "list").agg(parts.alias("asking_parts")), ["label", "list"]))
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        """Each vector in one part of its side, once for every part of the other."""
+        return (side.join(blocks, ["label", "list"])
+                .withColumn(own, F.pmod(F.xxhash64("vec_id"), F.col(f"{own}_parts")))
+                .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}_parts") - 1)))
+                .drop("stored_parts", "asking_parts"))
+
     found = materialize(
-        stored.unionByName(asking).groupBy("label", "list", "block")
-        .applyInPandas(lambda group: _local_links(model, threshold, group), "vec_id long, reaches long, n_links long"))
-    components = connected_components(found.select(F.col("vec_id").alias("a"), F.col("reaches").alias("b")))
-    counts = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
+        dealt(stored, "stored", "asking").unionByName(dealt(asking, "asking", "stored"))
+        .groupBy("label", "list", "stored", "asking")
+        .applyInPandas(lambda group: _local_links(model, reach, threshold, group), "vec_id long, reaches long, n_links long"))
+    components = (connected_components(found.select(F.col("vec_id").alias("a"), F.col("reaches").alias("b")))
+                  .withColumnRenamed("id", "first_id"))
+    counts = found.groupBy(F.col("vec_id").alias("first_id")).agg(F.sum("n_links").alias("others"))
+    results = (groups.join(counts, "first_id", "left").join(components, "first_id", "left")
+               .select("label", "digest", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                       F.coalesce("component_id", "first_id").alias("component_id")))
+    linked = units.select("vec_id", "label", "digest").join(results, ["label", "digest"])
     component = F.coalesce("component_id", "vec_id")
-    return (everything.join(counts, "vec_id", "left").join(components.withColumnRenamed("id", "vec_id"), "vec_id", "left")
+    return (everything.join(linked, "vec_id", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),
                     (component == F.col("vec_id")).alias("kept")))

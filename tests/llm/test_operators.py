@@ -5,9 +5,11 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
@@ -185,6 +187,22 @@ def test_no_link_is_lost_around_many_nearly_equal_vectors(spark):
     assert found == want
 
 
+def test_links_are_counted_without_holding_their_pairs():
+    """4000 vectors in one place make 16 million pairs."""
+    rng = np.random.default_rng(8)
+    points = np.array([1.0, 0, 0, 0]) + rng.normal(0, 0.01, (4000, 4))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    model = vectors.ProductQuantiser(points, 1, 0.1)
+    side = pd.DataFrame({"vec_id": range(4000), "copies": 1, "vector": list(points), "list": 0})
+    group = pd.concat([side.assign(asks=False), side.assign(asks=True)])
+    tracemalloc.start()
+    links = vectors._local_links(model, 0.38, 0.93, group)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (links["n_links"] == 3999).all() and (links["reaches"] == 0).all() and len(links) == 4000
+    assert most < 200e6
+
+
 def test_classifiers_tell_held_out_documents_apart(spark):
     """Invented prose of two languages; poor text is shouted, toxic text insults."""
     rng = random.Random(3)

@@ -30,3 +30,16 @@ def flat_map(frame: DataFrame, columns: list[str], schema: str,
                 [pa.array(values, field.type) for values, field in zip(by_column, arrow)], schema=arrow)
 
     return frame.select(*[f"`{name}`" for name in columns]).mapInArrow(run, struct)
+
+
+def slices(texts: list[str | None], most: int) -> Iterator[list[str | None]]:
+    """Runs of texts of about ``most`` characters; a longer text stands alone."""
+    held, size = [], 0
+    for text in texts:
+        if held and size + len(text or "") > most:
+            yield held
+            held, size = [], 0
+        held.append(text)
+        size += len(text or "") + 1
+    if held:
+        yield held

@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.llm import bpe, exact_copies, language, licences, packing, quality, repeated_windows, shingle_join
-from panelspark.llm import toxicity, vectors
+from panelspark.llm import alignment, bpe, exact_copies, language, licences, merkle, packing, quality, repeated_windows
+from panelspark.llm import shingle_join, token_counts, toxicity, vectors
 from panelspark.llm.folds import in_fold
 from panelspark.sources.tables import table_path
 
@@ -75,3 +75,22 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate vectors of equal label."""
     return vectors.near_duplicates(_read(spark, data_dir, "embeddings"), threshold=0.93)
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds 1024 tokens."""
+    counts = token_counts.count_tokens(_read(spark, data_dir, "documents"), token_counts.vocabulary_path())
+    return counts.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document."""
+    return alignment.corpus_alignment(_read(spark, data_dir, "documents"), *alignment.tokenizer_paths())
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest's proof of every document, tried on documents of which about half
+    lost their line breaks."""
+    half = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    changed = F.when(half, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    return merkle.tampering_report(_read(spark, data_dir, "documents"), changed)

@@ -71,9 +71,9 @@ def series_freshness(catalog_df: DataFrame, raw: DataFrame, pages: DataFrame) ->
     raw_stats = raw.groupBy(F.col("indicator.id").alias("series_code")).agg(
         F.count(F.lit(1)).alias("raw_rows"), F.max("inserted_at").alias("last_loaded_at")
     )
-    page_stats = pages.groupBy(F.col("series").alias("series_code")).agg(
+    page_stats = page_ops.validate_pages(pages).groupBy(F.col("series").alias("series_code")).agg(
         F.count(F.lit(1)).alias("fetched_pages"),
-        F.bool_or(page_ops.page_error(F.col("status"), F.col("body")).isNotNull()).alias("fetch_failed"),
+        F.bool_or(F.col("error").isNotNull()).alias("fetch_failed"),
     )
     return (
         catalog_df.select("series_code", "active")

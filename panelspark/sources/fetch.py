@@ -3,8 +3,8 @@
 The paging logic is a Spark plan: fetch page 1 of every series, read the
 page count from its metadata, then fetch pages 2..pages of every series in
 parallel. How a page is obtained is pluggable: over HTTP from the live
-service, inside ``mapInPandas`` tasks whose number caps the request rate; or
-from responses saved by an earlier run.
+service, through a data source whose partitions are runs of pages; or from
+responses saved by an earlier run.
 
 Fetching inside a lazy plan would fetch again on every action, so callers
 save the pages once (``save_pages``) and decode from the saved files.
@@ -12,65 +12,120 @@ save the pages once (``save_pages``) and decode from the saved files.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import time
+import urllib.error
+import urllib.request
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from datetime import datetime, timezone
+from http.client import HTTPException
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from panelspark.schema import PAGE_SCHEMA
 from panelspark.session import materialize
 from panelspark.sources import pages as page_ops
 
 REQUEST_SCHEMA = "series string, page bigint"
+#: Pages that a series may announce; a greater number is taken for an error.
+MOST_PAGES = 100_000
 
+Answer = tuple[int | None, str | None]
 
+
+def http_get(url: str, timeout: float = 30.0) -> Answer:
+    """Status and body of one response. A failure in transport, even halfway
+    through the body, gives neither."""
+    try:
+        try:
+            response = urllib.request.urlopen(url, timeout=timeout)
+        except urllib.error.HTTPError as error:
+            response = error
+        with response:
+            body = response.read().decode("utf-8", errors="replace")
+            return response.status, body
+    except (OSError, HTTPException):
+        return None, None
+
+
+@dataclass
+class PageRun(InputPartition):
+    """Pages of one series that are fetched one after the other."""
+
+    series: str
+    pages: list[int]
+
+
+class PageReader(DataSourceReader):
+    """Reads runs of pages from the service, each run in a task of its own."""
+
+    def __init__(self, service: HttpPages, runs: list[PageRun]):
+        self.service, self.runs = service, runs
+
+    def partitions(self) -> list[PageRun]:
+        return self.runs
+
+    def read(self, run: PageRun) -> Iterator[tuple]:
+        for page in run.pages:
+            status, body = self.service.ask(run.series, page)
+            yield run.series, page, status, body, datetime.now(timezone.utc)
+
+
+@dataclass
 class HttpPages:
     """Fetch pages over HTTP: ``{base_url}/{series}?format=json&per_page=N&page=P``.
 
-    A transport failure gives a NULL status and body; any HTTP status is
-    kept with its body, so validation decides what is usable.
+    A page that fails in transport or on the server's side is asked for again by
+    itself, ``attempts`` times in all with growing pauses. After that its row keeps
+    the last answer: a NULL status and body if there was none, otherwise the status
+    with its body, so validation decides what is usable. At most ``tasks`` requests
+    are open at a time. ``get`` turns an address into an :data:`Answer`.
     """
 
-    def __init__(self, base_url: str, per_page: int = 20_000, timeout: float = 30.0, tasks: int = 4):
-        self.base_url = base_url.rstrip("/")
-        self.per_page = per_page
-        self.timeout = timeout
-        self.tasks = tasks
-
-    def _fetch_batches(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import urllib.error
-        import urllib.request
-        from datetime import datetime, timezone
-
-        base, per_page, timeout = self.base_url, self.per_page, self.timeout
-        for batch in batches:
-            statuses, bodies, times = [], [], []
-            for series, page in zip(batch["series"], batch["page"]):
-                url = f"{base}/{series}?format=json&per_page={per_page}&page={int(page)}"
-                try:
-                    with urllib.request.urlopen(url, timeout=timeout) as resp:
-                        statuses.append(resp.status)
-                        bodies.append(resp.read().decode("utf-8", errors="replace"))
-                except urllib.error.HTTPError as err:
-                    statuses.append(err.code)
-                    bodies.append(err.read().decode("utf-8", errors="replace"))
-                except (urllib.error.URLError, OSError):
-                    statuses.append(None)
-                    bodies.append(None)
-                times.append(datetime.now(timezone.utc))
-            yield pd.DataFrame(
-                {
-                    "series": batch["series"],
-                    "page": batch["page"],
-                    "status": pd.array(statuses, dtype="Int32"),
-                    "body": bodies,
-                    "fetched_at": pd.to_datetime(times, utc=True),
-                }
-            )
+    base_url: str
+    per_page: int = 20_000
+    tasks: int = 4
+    pages_per_run: int = 20
+    attempts: int = 3
+    pause: float = 1.0
+    get: Callable[[str], Answer] = http_get
+
+    def ask(self, series: str, page: int) -> Answer:
+        url = f"{self.base_url.rstrip('/')}/{series}?format=json&per_page={self.per_page}&page={page}"
+        for attempt in range(self.attempts):
+            if attempt:
+                time.sleep(self.pause * 2 ** (attempt - 1))
+            status, body = self.get(url)
+            if status is not None and status < 500:
+                break
+        return status, body
 
     def __call__(self, requests: DataFrame) -> DataFrame:
-        return requests.repartition(self.tasks).mapInPandas(self._fetch_batches, PAGE_SCHEMA)
+        """Answers to requests (series, page). Only the plan of runs reaches Spark's
+        driver, a few numbers for each page."""
+        run = F.floor(F.col("page") / self.pages_per_run)
+        planned = requests.groupBy("series", run).agg(F.sort_array(F.collect_list("page")).alias("pages"))
+        runs = [PageRun(row["series"], row["pages"]) for row in planned.collect()]
+        service = self
+
+        class StatisticsPages(DataSource):
+            @classmethod
+            def name(cls) -> str:
+                return "statistics_pages"
+
+            def schema(self):
+                return PAGE_SCHEMA
+
+            def reader(self, schema) -> PageReader:
+                return PageReader(service, runs)
+
+        spark = requests.sparkSession
+        if not runs:
+            return spark.createDataFrame([], PAGE_SCHEMA)
+        spark.dataSource.register(StatisticsPages)
+        return spark.read.format("statistics_pages").load().coalesce(self.tasks)
 
 
 class SavedPages:
@@ -93,24 +148,24 @@ def page_requests(catalog_df: DataFrame) -> DataFrame:
     return catalog_df.select(F.col("series_code").alias("series"), F.lit(1).cast("long").alias("page"))
 
 
-def fetch_all_pages(requests: DataFrame, fetch) -> DataFrame:
+def fetch_all_pages(requests: DataFrame, fetch, most_pages: int = MOST_PAGES) -> DataFrame:
     """All pages of each requested series: page 1, then pages 2..pages as
     announced by a valid page 1 (one page when the count is absent).
 
     Page 1 is stored before the rest is derived from it, so it is requested
-    once; a page 1 received twice still asks for each later page once.
+    once; a page 1 received twice still asks for each later page once. A series
+    that announces more than ``most_pages`` gets a failed page 2 instead, which
+    discards it like any other failure.
     """
     first = materialize(fetch(requests.select("series", "page")))
-    v = page_ops.parse_body(F.col("body"))
-    announced = F.coalesce(F.try_variant_get(v, "$[0].pages", "bigint"), F.lit(1))
-    valid = page_ops.page_error(F.col("status"), F.col("body")).isNull()
+    counts = page_ops.with_announced(first).groupBy("series").agg(F.max("announced").alias("announced"))
     # sequence(2, 1) would count down, so only counts of 2 or more expand.
-    more = (
-        first.where(valid & (announced >= 2))
-        .select("series", F.explode(F.sequence(F.lit(2).cast("long"), announced)).alias("page"))
-        .distinct()
-    )
-    return first.unionByName(fetch(more))
+    more = counts.where(F.col("announced").between(2, most_pages)).select(
+        "series", F.explode(F.sequence(F.lit(2).cast("long"), "announced")).alias("page"))
+    absurd = counts.where(F.col("announced") > most_pages).select(
+        "series", F.lit(2).cast("long").alias("page"), F.lit(None).cast("int").alias("status"),
+        F.lit(None).cast("string").alias("body"), F.current_timestamp().alias("fetched_at"))
+    return first.unionByName(fetch(more)).unionByName(absurd)
 
 
 def resume(lacking: DataFrame, fetch, location: str) -> None:

@@ -90,10 +90,11 @@ def test_body_must_be_one_json_value(spark):
 
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     good = '[{"total": null, "total": 1}, []]'
-    bodies = [good, good + " <html>", good + good, "", "1", good + ",2"]
+    bodies = [good, good + " <html>", good + good, "", "1", good + ",2", '[{"total":1},[]],7]', "5,6]", "1} x", '1,"b":2',
+              "1},0] x", "[1"]
     rows = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, b string")
     errors = {r["i"]: r["e"] for r in rows.select("i", page_error(F.lit(200), F.col("b")).alias("e")).collect()}
-    assert errors == {0: None, 1: "not_json", 2: "not_json", 3: "not_json", 4: "wrong_shape", 5: "not_json"}
+    assert errors == {0: None, 1: "not_json", 2: "not_json", 3: "not_json", 4: "wrong_shape"} | dict.fromkeys(range(5, 12), "not_json")
 
 
 def test_every_series_is_asked_and_later_pages_once(spark):

@@ -122,7 +122,8 @@ def changes_between(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def _keyed(records: DataFrame) -> DataFrame:
+def keyed_records(records: DataFrame) -> DataFrame:
+    """Records with a valid key, under the key of the latest observations."""
     return valid_keys(records).select(
         F.col("countryiso3code").alias("pays_code"),
         F.col("date").cast("long").alias("annee"),
@@ -134,11 +135,11 @@ def _keyed(records: DataFrame) -> DataFrame:
 def missed_reverts(records: DataFrame, raw: DataFrame) -> DataFrame:
     """Fetched records that the ingest skips as known (they equal some stored
     row) although they differ from the version staging selects for their key."""
-    fetched = _keyed(records).dropDuplicates(RECORD_FIELDS)
+    fetched = keyed_records(records).dropDuplicates(RECORD_FIELDS)
     stored = raw.select(*RECORD_FIELDS).where(valid_key_condition())
     known = fetched.alias("f").join(stored.alias("s"), same_record("f", "s"), "left_semi")
     winners = valid_keys(latest_per_key(raw, RAW_KEY, ["inserted_at", "row_hash"]))
-    winners = _keyed(winners).select(*STAGING_KEY, *[F.col(f).alias(f"w_{f}") for f in RECORD_FIELDS])
+    winners = keyed_records(winners).select(*STAGING_KEY, *[F.col(f).alias(f"w_{f}") for f in RECORD_FIELDS])
     differs = reduce(
         lambda x, y: x | y,
         [~F.col(f).eqNullSafe(F.col(f"w_{f}")) for f in RECORD_FIELDS],
@@ -155,7 +156,7 @@ def load_delta(records: DataFrame, surviving_series: DataFrame, stg: DataFrame)
     """Pending fetch against the latest observations: new, changed, unchanged,
     conflicting and missing keys."""
     fetched = (
-        _keyed(records)
+        keyed_records(records)
         .groupBy(*STAGING_KEY)
         .agg(
             F.count_distinct("value").alias("_values"),

@@ -19,7 +19,7 @@ from panelspark import catalog
 from panelspark import streaming
 from panelspark.functions import row_fingerprint
 from panelspark.operators import clean, history, learn, quality, stats
-from panelspark.plans import analysis, jobs, models, replay
+from panelspark.plans import analysis, jobs, mirror, models, replay
 from panelspark.plans import ingest as ingest_plan
 from panelspark.schema import RAW_COLUMNS, RAW_SCHEMA, RECORD_FIELDS
 from panelspark.session import materialize, run_folder
@@ -444,6 +444,15 @@ def load_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.load_delta(records, surviving, _staging(spark, data_dir))
 
 
+def mirror_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest observations brought fully in line with the pending fetch:
+    reverted values are applied and withdrawn observations removed."""
+    folder = run_folder(spark, "mirror")
+    mirror.start_mirror(_staging(spark, data_dir), folder)
+    mirror.apply_fetch(_pages(spark, data_dir), folder, run=1)
+    return mirror.read_mirror(spark, folder)
+
+
 def batch_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.exact_copies(_raw(spark, data_dir))
 

@@ -7,6 +7,8 @@ types fails loudly instead of turning values into NULLs downstream.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +21,10 @@ from panelspark.schema import (
     RAW_SCHEMA,
     RECORD_SCHEMA,
 )
-from panelspark.sources import paths
+from panelspark.sources import paths, sinks
+
+#: The stored lookup of indicator categories.
+SEED_TABLE = "categories_indicateurs"
 
 
 class SchemaMismatch(ValueError):
@@ -92,8 +97,35 @@ def read_categories(spark: SparkSession, location: str, check: bool = True) -> D
 
 
 def read_seed_csv(spark: SparkSession, location: str, schema: T.StructType = CATEGORY_SCHEMA) -> DataFrame:
-    """A hand-edited lookup kept as CSV with a header line."""
-    return spark.read.csv(location, header=True, schema=schema, enforceSchema=False)
+    """A hand-edited lookup kept as CSV in UTF-8 with a header line.
+
+    Every field comes back as written: white space, quotes (doubled inside a quoted
+    field), backslashes and line breaks included. An empty field without quotes is
+    NULL, a quoted one the empty string. A header or row that doesn't fit the schema
+    fails the read.
+    """
+    return spark.read.csv(
+        location, schema=schema, header=True, enforceSchema=False, mode="FAILFAST", multiLine=True, escape='"',
+        # Stands for NULL while reading, so that the empty string doesn't.
+        nullValue=uuid.uuid4().hex, emptyValue="",
+    )
+
+
+def load_seed(spark: SparkSession, csv: str, warehouse: str, schema: T.StructType = CATEGORY_SCHEMA) -> DataFrame:
+    """Replace the stored lookup of a warehouse by the rows of a CSV file. Readers see
+    the old rows until all new ones are written; a file that can't be read changes
+    nothing."""
+    root = paths.join(warehouse, SEED_TABLE)
+    sinks.publish(read_seed_csv(spark, csv, schema), root)
+    return read_seed(spark, warehouse, schema)
+
+
+def read_seed(spark: SparkSession, warehouse: str, schema: T.StructType = CATEGORY_SCHEMA) -> DataFrame:
+    """The stored lookup, for the models that join it."""
+    location = sinks.current_location(spark, paths.join(warehouse, SEED_TABLE))
+    if location is None:
+        raise FileNotFoundError(f"no lookup was loaded into {warehouse}")
+    return read_typed(spark, schema, location, check=False)
 
 
 def read_json_records(spark: SparkSession, location: str, sampling_ratio: float = 1.0) -> DataFrame:

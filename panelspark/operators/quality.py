@@ -67,10 +67,11 @@ def find_orphans(child: DataFrame, column: str, parent: DataFrame, parent_column
     )
 
 
-def require_non_empty(df: DataFrame, message: str) -> None:
-    """Fail when the frame has no row."""
-    if df.isEmpty():
-        raise CheckFailed(message)
+def require_passed(report: DataFrame, note: str = "") -> None:
+    """Fail when a row of a check report (see :func:`evaluate`) didn't pass."""
+    failed = [f"{r.table_name}.{r.column_names} {r.check_name} ({r.failures})" for r in report.where("NOT passed").collect()]
+    if failed:
+        raise CheckFailed(note + "failed: " + ", ".join(failed))
 
 
 @dataclass(frozen=True)

@@ -4,6 +4,7 @@ stored staging table current by merging new batches into it."""
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,12 @@ from pyspark.sql import functions as F
 
 from panelspark import catalog
 from panelspark.operators import clean
-from panelspark.operators.quality import CheckFailed, evaluate
-from panelspark.plans import models
+from panelspark.operators.quality import CheckFailed, evaluate, require_passed
+from panelspark.plans import ingest, models
 from panelspark.schema import RAW_KEY, STAGING_COLUMNS, STAGING_KEY
 from panelspark.session import materialize
 from panelspark.sources import paths, sinks
+from panelspark.sources.tables import read_raw
 
 
 @dataclass
@@ -28,9 +30,7 @@ class RunResult:
 
     def raise_if_failed(self) -> None:
         if not self.passed:
-            failed = [f"{r.table_name}.{r.column_names} {r.check_name}"
-                      for r in self.report.where("NOT passed").collect()]
-            raise CheckFailed("previous tables were kept; failed: " + ", ".join(failed))
+            require_passed(self.report, "previous tables were kept; ")
 
 
 def rebuild(raw: DataFrame, categories: DataFrame, warehouse: str) -> RunResult:
@@ -85,6 +85,21 @@ def release(raw: DataFrame, categories: DataFrame, warehouse: str) -> RunResult:
     return result
 
 
+def refresh(pages: DataFrame, raw_locations: list[str], target: str, categories: DataFrame, warehouse: str,
+            batch_time: datetime, must_pass: bool = True) -> RunResult:
+    """A full run: append the fetch's new records to the raw log at ``target``, then
+    rebuild, check and publish every model over the whole log.
+
+    A failed check ends the run in :class:`CheckFailed`, with the report written and
+    the last good tables still current; without ``must_pass`` the result tells instead.
+    The appended records stay, so a repeated run appends nothing and builds the same.
+    """
+    spark = pages.sparkSession
+    ingest.ingest(pages, read_raw(spark, *raw_locations, target=target), target, batch_time)
+    build = release if must_pass else rebuild
+    return build(read_raw(spark, *raw_locations, target=target), categories, warehouse)
+
+
 def release_in_turn(builds: list[tuple[DataFrame, DataFrame]], warehouse: str) -> DataFrame:
     """Release several builds (raw log, category lookup) one after the other into
     one warehouse, going on after a failed one. Per release and stored table:

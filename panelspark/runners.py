@@ -483,12 +483,13 @@ def guarded_release(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the pending fetch, then rebuild, check and publish every model."""
+    """Ingest the pending fetch, then rebuild, check and publish every model. The row
+    counts are returned even when a check fails; ``plans.jobs.refresh`` then ends in
+    failure unless told otherwise."""
     sources, target, folder = _run_raw(spark, data_dir, "refresh")
-    ingest_plan.ingest(_pages(spark, data_dir), read_raw(spark, *sources[:1], target=target), target, catalog.PENDING_BATCH_TIME)
-    raw = read_raw(spark, *sources[:1], target=target)
-    warehouse = paths.join(folder, "warehouse")
-    return jobs.rebuild(raw, _categories(spark, data_dir), warehouse).tables
+    result = jobs.refresh(_pages(spark, data_dir), sources[:1], target, _categories(spark, data_dir),
+                          paths.join(folder, "warehouse"), catalog.PENDING_BATCH_TIME, must_pass=False)
+    return result.tables
 
 
 def publish_features_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -563,7 +564,6 @@ def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest saved pages as a stream into this run's part of the raw log."""
     sources, target, folder = _run_raw(spark, data_dir, "stream-pages")
-    held, checkpoint = paths.join(folder, "held_pages"), paths.join(folder, "checkpoint")
     pages = streaming.read_page_stream(spark, table_path(data_dir, "api_pages"))
-    streaming.run_until_caught_up(streaming.page_ingest_stream(pages, sources[:1], target, held, checkpoint))
+    streaming.run_until_caught_up(streaming.page_ingest_stream(pages, sources[:1], target, paths.join(folder, "checkpoint")))
     return read_raw(spark, target=target)

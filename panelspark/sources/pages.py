@@ -164,13 +164,6 @@ def page_counts(pages: DataFrame) -> DataFrame:
         F.greatest(F.max("announced"), F.lit(1)).cast("long").alias("pages"))
 
 
-def complete_series(pages: DataFrame) -> DataFrame:
-    """Series of which every announced page was saved, good or bad."""
-    saved = pages.select("series", "page").distinct()
-    return (saved.join(page_counts(pages), "series").where(F.col("page").between(1, F.col("pages")))
-            .groupBy("series", "pages").count().where("count = pages").select("series"))
-
-
 def lacking_pages(pages: DataFrame, catalog: DataFrame) -> DataFrame:
     """Runs of announced pages of which no valid copy was saved, for every active
     series of the catalogue and every series with a saved page."""

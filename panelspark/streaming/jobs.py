@@ -23,9 +23,9 @@ from panelspark.plans import ingest as ingest_plan
 from panelspark.plans.jobs import merge_into_staging
 from panelspark.schema import PAGE_SCHEMA, RAW_SCHEMA
 from panelspark.session import materialize
-from panelspark.sources import pages as page_ops
 from panelspark.sources import sinks
 from panelspark.sources.tables import read_raw
+from panelspark.streaming.series_pages import whole_series
 
 ALERT_KEY = ["pays_code", "annee", "indicateur_code", "changed_at"]
 _KEY_FIELDS = [
@@ -220,25 +220,24 @@ def current_alerts(spark: SparkSession, alerts_sink: str, before_batch: int | No
     return sinks.newest_rows(events, ALERT_KEY).where("raised").select(*ALERT_SCHEMA.fieldNames())
 
 
-def page_ingest_stream(page_stream: DataFrame, raw_locations: list[str], target: str, held: str,
-                       checkpoint: str, buckets: int = 16) -> StreamingQuery:
+def page_ingest_stream(page_stream: DataFrame, raw_locations: list[str], target: str,
+                       checkpoint: str) -> StreamingQuery:
     """Ingest saved pages as they arrive, one whole series at a time.
 
-    Pages wait in ``held`` until every page that their series announces is there,
-    so a bad page discards its series however late it comes. Complete series are
-    decoded, diffed against the whole raw log and appended to ``target``.
+    Pages wait in the stream's state until their series is complete and free of bad
+    pages (see :class:`~panelspark.streaming.series_pages.SeriesPages`); then they
+    leave it, are decoded, diffed against the whole raw log and appended to ``target``.
 
     The batch time is the latest fetch time of the ingested pages, so a replayed
-    batch is stamped identically and, its records being known by then,
-    appends nothing.
+    batch is stamped identically. Its records are known by then, so it appends only
+    what a stop kept from being written.
     """
     spark = page_stream.sparkSession
     # The log's files are compared with the declared schema once, not per batch.
     read_raw(spark, *raw_locations, target=target)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        _, pages = _with_earlier(batch, batch_id, held, PAGE_SCHEMA, ["series"], buckets)
-        ready = materialize(pages.join(page_ops.complete_series(pages), "series", "left_semi"))
+        ready = materialize(batch)
         batch_time: datetime | None = ready.agg(F.max("fetched_at")).first()[0]
         if batch_time is None:
             return
@@ -248,9 +247,11 @@ def page_ingest_stream(page_stream: DataFrame, raw_locations: list[str], target:
         except ingest_plan.NoRecords:
             return
 
-    return (
-        page_stream.writeStream.foreachBatch(process)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with _state_on_disk(spark):
+        return (
+            whole_series(page_stream).writeStream.foreachBatch(process)
+            .outputMode("append")
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import pytest
 
-from panelspark.operators import stats
+from panelspark.operators import quality, stats
 from panelspark.operators.quality import CheckFailed
 from panelspark.plans import jobs
 from panelspark.sources import pages, sinks
-from tests.builders import SEED, body, page_frame, raw_frame, record, seed_frame
+from tests.builders import B2, SEED, body, page_frame, raw_frame, record, seed_frame
 
 STAGING = "pays_code string, annee bigint, indicateur_code string, valeur double"
 
@@ -59,3 +60,27 @@ def test_lacking_pages_come_in_runs(spark):
                                     "series_code string, active boolean")
     got = sorted(tuple(r) for r in pages.lacking_pages(saved, catalog).collect())
     assert got == [("A", 1, 1, 1), ("A", 3, 4, 2), ("A", 6, 7, 2), ("C", 1, 1, 1), ("D", 1, 1, 1)]
+
+
+def test_a_full_run_ends_in_failure_when_a_check_fails(spark):
+    work = tempfile.mkdtemp(prefix="refresh-")
+    log, target, warehouse = (os.path.join(work, name) for name in ("log", "appended", "warehouse"))
+    raw_frame(spark).write.parquet(log)
+    fetched = page_frame(spark, [("SP.POP.TOTL", 1, 200, body([record("AAA", "2001", "SP.POP.TOTL", 5.0)]))])
+    run = lambda seed, **options: jobs.refresh(fetched, [log], target, seed, warehouse, B2, **options)
+    good, miscased = seed_frame(spark), seed_frame(spark, [("SP.POP.TOTL", "Sante")])
+    assert run(good).passed
+    facts = sinks.read_current(spark, warehouse, "fact_valeurs").count()
+    with pytest.raises(CheckFailed, match="categorie accepted_values"):
+        run(miscased)
+    assert not run(miscased, must_pass=False).passed
+    assert sinks.read_current(spark, warehouse, "fact_valeurs").count() == facts
+    assert spark.read.parquet(target).count() == 1
+
+
+def test_a_report_can_fail_the_run(spark):
+    checks = [quality.Check("t", "not_null", ("a",)), quality.Check("t", "unique", ("b",))]
+    report = quality.evaluate({"t": spark.createDataFrame([(1, 2), (None, 3)], "a int, b int")}, checks)
+    with pytest.raises(CheckFailed, match=r"^failed: t\.a not_null \(1\)$"):
+        quality.require_passed(report)
+    quality.require_passed(report.where("passed"))

@@ -122,23 +122,27 @@ def test_a_late_row_withdraws_an_alert(spark):
     assert standing == [[(2, 10.0, 100.0)], [(1, 10.0, 90.0)]]
 
 
-def test_a_late_bad_page_discards_its_whole_series(spark):
+def test_a_series_waits_until_all_its_pages_are_good(spark):
     work = tempfile.mkdtemp(prefix="pages-")
-    source, log, target, held, checkpoint = (
-        os.path.join(work, d) for d in ("source", "log", "target", "held", "checkpoint"))
+    source, log, target, checkpoint = (os.path.join(work, d) for d in ("source", "log", "target", "checkpoint"))
     raw_frame(spark, []).write.parquet(log)
+    page = lambda series, number, value, pages=2: (
+        series, number, 200, body([record("AAA", str(2000 + number), series, value)], pages=pages, page=number))
     seen = []
     for number, rows in enumerate([
-        [("BAD", 1, 200, body([record("AAA", "2001", "BAD", 1.0)], pages=2)),
-         ("GOOD", 1, 200, body([record("AAA", "2001", "GOOD", 2.0)], pages=2)),
-         ("ONE", 1, 200, body([record("AAA", "2001", "ONE", 3.0)]))],
-        [("BAD", 2, 500, "error"), ("GOOD", 2, 200, body([record("AAA", "2002", "GOOD", 4.0)], pages=2, page=2))],
+        [page("HEALS", 1, 1.0), ("HEALS", 2, 500, "down"), page("LATE", 1, 2.0), page("ONE", 1, 3.0, pages=1)],
+        [page("LATE", 2, 4.0), ("NEVER", 1, None, None)],
+        [page("HEALS", 2, 5.0), page("ONE", 1, 6.0, pages=1)],
+        [("HEALS", 1, 500, "down")],
     ]):
-        arrive(page_frame(spark, rows), source, number)
+        late = page_frame(spark, rows).withColumn("fetched_at", F.expr(f"fetched_at + INTERVAL {number} HOURS"))
+        arrive(late, source, number)
         pages = streaming.read_page_stream(spark, source)
-        streaming.run_until_caught_up(streaming.page_ingest_stream(pages, [log], target, held, checkpoint))
+        streaming.run_until_caught_up(streaming.page_ingest_stream(pages, [log], target, checkpoint))
         seen.append(sorted(r.value for r in read_raw(spark, target=target).collect()))
-    assert seen == [[3.0], [2.0, 3.0, 4.0]]
+    assert seen == [[3.0], [2.0, 3.0, 4.0], *[[1.0, 2.0, 3.0, 4.0, 5.0, 6.0]] * 2]
+    held = spark.read.format("statestore").option("stateVarName", "answers").load(checkpoint)
+    assert sorted(r.key.series for r in held.select("key").collect()) == ["HEALS", "NEVER"]
 
 
 def test_a_merge_cut_short_loses_no_row(spark):

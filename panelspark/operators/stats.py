@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.functions import growth_pct
+from panelspark.functions.scalars import finite_or_null
 
 
 def has_number(col: str) -> Column:
@@ -144,3 +145,23 @@ def correlations(stg: DataFrame, code: str, point: Sequence[str], value: str) ->
     scaled = F.try_divide(F.try_divide(F.covar_pop("_a", "_b"), F.stddev_pop("_a")), F.stddev_pop("_b"))
     return a.join(b, list(point)).where("code_a < code_b").groupBy("code_a", "code_b").agg(
         F.count(F.lit(1)).alias("n"), F.when(varies, scaled).alias("correlation"))
+
+
+def suspects(df: DataFrame, series: list[str], period: str, value: str, times: float = 10.0) -> DataFrame:
+    """Values that break out of their own series: farther outside the range of their
+    two neighbours than ``times`` the series' median step.
+
+    Neighbours are the rows before and after, across missing periods; values that are
+    NULL or not finite are left out first. A steady trend has no suspects, and the
+    unit of measurement doesn't matter.
+    """
+    whole = Window.partitionBy(*series)
+    ordered, v = whole.orderBy(period), F.col(value)
+    near = (df.where(finite_or_null(v).isNotNull())
+            .withColumn("previous_value", F.lag(value).over(ordered)).withColumn("next_value", F.lead(value).over(ordered))
+            .withColumn("typical_step", F.median(F.abs(v - F.col("previous_value"))).over(whole)))
+    above, below = v - F.greatest("previous_value", "next_value"), F.least("previous_value", "next_value") - v
+    return (near.where("previous_value IS NOT NULL AND next_value IS NOT NULL")
+            .withColumn("distance", F.greatest(F.lit(0.0), above, below))
+            .where(F.col("distance") > times * F.col("typical_step"))
+            .select(*series[:1], period, *series[1:], value, "previous_value", "next_value", "typical_step", "distance"))

@@ -33,7 +33,7 @@ def read_mirror(spark: SparkSession, folder: str, before_run: int | None = None)
     entries = sinks.read_parts(spark, paths.join(folder, "observations"), _ENTRY)
     if before_run is not None:
         entries = entries.where(F.col(sinks.PART) < before_run)
-    return sinks.newest_rows(entries, STAGING_KEY).where("NOT removed").drop("removed")
+    return sinks.current_rows(entries, STAGING_KEY)
 
 
 def complete_series(pages: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from panelspark import catalog
 from panelspark.functions import year_as_long
-from panelspark.operators import clean, panel, star
+from panelspark.operators import clean, history, panel, star
 from panelspark.operators.quality import Check
 from panelspark.schema import RAW_KEY, STAGING_COLUMNS
 
@@ -26,10 +26,15 @@ def staging_long(raw: DataFrame) -> DataFrame:
     The key filter only reads key columns, so Catalyst moves it below the
     window and into the Parquet scan; the result is the same either way.
     """
-    latest = clean.latest_per_key(raw, RAW_KEY, ["inserted_at", "row_hash"])
+    return typed_observations(clean.latest_per_key(raw, RAW_KEY, ["inserted_at", "row_hash"]))
+
+
+def typed_observations(latest: DataFrame, *others: str) -> DataFrame:
+    """Raw rows with a valid key, flattened and typed, with the ``others`` columns first."""
     return clean.flatten(
         clean.valid_keys(latest),
         [
+            *[(name, name, None) for name in others],
             ("pays_code", "countryiso3code", None),
             ("pays_nom", "country.value", None),
             ("annee", year_as_long("date"), None),
@@ -40,17 +45,18 @@ def staging_long(raw: DataFrame) -> DataFrame:
     )
 
 
-def wide_panel(stg: DataFrame) -> DataFrame:
-    """One row per (pays_code, annee) with one column per catalogue indicator."""
+def wide_panel(stg: DataFrame, *others: str) -> DataFrame:
+    """One row per (pays_code, annee) with one column per catalogue indicator;
+    ``others`` are key columns that keep several panels apart."""
     wide = panel.pivot_wide(
         stg,
-        keys=["pays_code", "annee"],
+        keys=[*others, "pays_code", "annee"],
         name_col="indicateur_code",
         value_col="valeur",
         columns=catalog.WIDE_COLUMNS,
         labels=["pays_nom"],
     )
-    return wide.select("pays_code", "pays_nom", "annee", *catalog.MEASURES)
+    return wide.select(*others, "pays_code", "pays_nom", "annee", *catalog.MEASURES)
 
 
 def dim_country(stg: DataFrame) -> DataFrame:
@@ -96,13 +102,14 @@ def fact_values(stg: DataFrame) -> DataFrame:
     )
 
 
-def ml_features(wide: DataFrame) -> DataFrame:
+def ml_features(wide: DataFrame, *others: str) -> DataFrame:
     lo, hi = catalog.FEATURE_PERIOD
     df = panel.filter_period(wide, "annee", lo, hi)
-    df = panel.with_lag(df, "PIB_par_habitant", ["pays_code"], "annee", "PIB_par_habitant_n1")
+    df = panel.with_lag(df, "PIB_par_habitant", [*others, "pays_code"], "annee", "PIB_par_habitant_n1")
     df = panel.with_growth(df, "PIB_par_habitant", "PIB_par_habitant_n1", "croissance_pib_hab_pct")
     ratios = [(F.col(src) / F.lit(100)).alias(out) for out, src in catalog.FEATURE_RATIOS]
     return df.where(F.col("PIB_par_habitant").isNotNull()).select(
+        *others,
         "pays_code",
         "pays_nom",
         "annee",
@@ -113,6 +120,18 @@ def ml_features(wide: DataFrame) -> DataFrame:
     )
 
 
+def training_vintages(raw: DataFrame) -> DataFrame:
+    """A training set free of hindsight: for each year end, every country's newest
+    feature row as published by then, and next year's GDP per head as it stands today
+    (``target``, NULL for the rows to predict)."""
+    known = typed_observations(history.vintages(raw, RAW_KEY), "known_at")
+    features = ml_features(wide_panel(known, "known_at"), "known_at")
+    newest = clean.latest_per_key(features, ["known_at", "pays_code"], ["annee"])
+    today = wide_panel(staging_long(raw)).select(
+        F.col("pays_code").alias("_code"), (F.col("annee") - 1).alias("_year"), F.col("PIB_par_habitant").alias("target"))
+    return newest.join(today, (F.col("pays_code") == F.col("_code")) & (F.col("annee") == F.col("_year")), "left").drop("_code", "_year")
+
+
 def _nn(table: str, *cols: str) -> list[Check]:
     return [Check(table, "not_null", (c,)) for c in cols]
 

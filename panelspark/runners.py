@@ -19,7 +19,7 @@ from panelspark import catalog
 from panelspark import streaming
 from panelspark.functions import row_fingerprint
 from panelspark.operators import clean, history, learn, quality, stats
-from panelspark.plans import analysis, jobs, mirror, models, replay
+from panelspark.plans import analysis, jobs, mirror, models, replay, rollback
 from panelspark.plans import ingest as ingest_plan
 from panelspark.schema import RAW_COLUMNS, RAW_SCHEMA, RECORD_FIELDS
 from panelspark.session import materialize, run_folder
@@ -39,6 +39,8 @@ from panelspark.sources.tables import (
 SNAPSHOT_AT = datetime(2023, 6, 30, 23, 59, 59, tzinfo=timezone.utc)
 CHANGES_SINCE = datetime(2024, 6, 30, 23, 59, 59, tzinfo=timezone.utc)
 REVISION_THRESHOLD_PCT = 50.0
+# The last load up to this moment is the one taken back.
+FAULTY_UNTIL = datetime(2024, 6, 30, 23, 59, 59, tzinfo=timezone.utc)
 # End of the loads that the first of two releases is built from.
 FIRST_RELEASE_UNTIL = datetime(2023, 12, 31, 23, 59, 59, tzinfo=timezone.utc)
 QUARANTINE_SCHEMA = T.StructType(RAW_SCHEMA.fields + [T.StructField("reason", T.StringType())])
@@ -350,6 +352,11 @@ def indicator_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.correlations(materialize(_staging(spark, data_dir)), "indicateur_code", ["pays_code", "annee"], "valeur")
 
 
+def suspect_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values that break out of their own series, such as unit errors."""
+    return stats.suspects(_staging(spark, data_dir), ["pays_code", "indicateur_code"], "annee", "valeur")
+
+
 def star_join_report(spark: SparkSession, data_dir: str) -> DataFrame:
     stg = _staging(spark, data_dir)
     return analysis.star_join_report(
@@ -379,6 +386,11 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return learn.backtest(_features(spark, data_dir), range(2011, 2024))
 
 
+def training_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features as published at each year end, with next year's GDP per head as target."""
+    return models.training_vintages(_raw(spark, data_dir))
+
+
 def country_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """K-means clusters of countries' recent development profiles."""
     return learn.cluster_countries(materialize(_features(spark, data_dir)))
@@ -453,6 +465,15 @@ def mirror_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return mirror.read_mirror(spark, folder)
 
 
+def rollback_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the last load of the first half of 2024 out of the log and bring back the
+    observations that it had replaced."""
+    faulty = history.as_of(_raw(spark, data_dir), FAULTY_UNTIL).agg(F.max(F.unix_micros("inserted_at"))).first()[0]
+    folder = run_folder(spark, "rollback")
+    rollback.store(_raw(spark, data_dir), folder)
+    return rollback.take_out(spark, folder, -1 if faulty is None else faulty)
+
+
 def batch_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.exact_copies(_raw(spark, data_dir))
 

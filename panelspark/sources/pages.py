@@ -179,7 +179,12 @@ def lacking_pages(pages: DataFrame, catalog: DataFrame) -> DataFrame:
                     (F.col("page") - F.col("from_page")).alias("lacking_pages")))
 
 
+def valid_records(pages: DataFrame) -> DataFrame:
+    """The records of valid pages as variants, of whatever shape (column ``record``)."""
+    return checked(pages).where(F.col(_ERROR).isNull()).select(F.explode(_RECORDS).alias("record"))
+
+
 def record_json(pages: DataFrame) -> DataFrame:
     """One JSON text per record of valid pages (column ``value``), for loaders
     that infer the record schema from the data."""
-    return checked(pages).where(F.col(_ERROR).isNull()).select(F.explode(_RECORDS).alias("rec")).select(F.to_json("rec").alias("value"))
+    return valid_records(pages).select(F.to_json("record").alias("value"))

@@ -135,6 +135,12 @@ def newest_rows(parts: DataFrame, keys: list[str], order_by: list[str] | None =
     return latest_per_key(parts, keys, order_by or [PART]).drop(PART)
 
 
+def current_rows(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """The current rows of a table whose parts may also remove keys: rows with
+    ``removed`` set end a key until a later part brings it back."""
+    return newest_rows(parts, keys).where("NOT removed").drop("removed")
+
+
 def fold_parts(spark: SparkSession, location: str, folded: str, keys: list[str],
                order_by: list[str] | None = None) -> None:
     """Write the current rows as one part of a new table at ``folded``, numbered

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+#: Input that is turned into Python objects at once, about.
+SLICE_BYTES = 4_000_000
+
 
 def flat_map(frame: DataFrame, columns: list[str], schema: str,
              function: Callable[..., Iterable[tuple]]) -> DataFrame:
@@ -16,18 +19,21 @@ def flat_map(frame: DataFrame, columns: list[str], schema: str,
     rows it yields, in the columns of ``schema`` (a DDL string).
 
     Only the named columns reach Python. Integers keep their full width and
-    NULL arrives as ``None``.
+    NULL arrives as ``None``. Rows are worked on and returned a few megabytes at a
+    time, however many a batch brings.
     """
     struct = T.StructType.fromDDL(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrow = to_arrow_schema(struct)
         for batch in batches:
-            inputs = zip(*(column.to_pylist() for column in batch.columns))
-            rows = [made for row in inputs for made in function(*row)]
-            by_column = zip(*rows) if rows else [[] for _ in arrow]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(values, field.type) for values, field in zip(by_column, arrow)], schema=arrow)
+            count = max(1, batch.num_rows * SLICE_BYTES // max(batch.nbytes, 1))
+            for at in range(0, batch.num_rows, count):
+                inputs = zip(*(column.to_pylist() for column in batch.slice(at, count).columns))
+                rows = [made for row in inputs for made in function(*row)]
+                by_column = zip(*rows) if rows else [[] for _ in arrow]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(values, field.type) for values, field in zip(by_column, arrow)], schema=arrow)
 
     return frame.select(*[f"`{name}`" for name in columns]).mapInArrow(run, struct)
 

@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 from panelspark.llm.batches import flat_map
 
 VOCABULARY_FILE = "word_bpe_49k.json"
-#: Entries a cache may hold before it starts anew.
+#: Entries a cache may hold.
 CACHE_ENTRIES = 600_000
 
 
@@ -50,20 +50,24 @@ def _latin_words() -> re.Pattern:
         kind = unicodedata.category(c)[0]
         if not c.isspace() or "\x1c" <= c <= "\x1f":
             kinds[kind if kind in kinds else ""] += re.escape(c)
-    return re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{kinds['L']}]+|[{kinds['N']}]|[{kinds['']}]+")
+    return re.compile(f"[{kinds['L']}]+|'s|'t|'re|'ve|'m|'ll|'d|[{kinds['N']}]|[{kinds['']}]+")
 
 
 class Cache(dict):
-    """A dictionary that computes what it lacks and starts anew when full."""
+    """A dictionary that computes what it lacks. When half full, it sets its entries
+    aside and takes back those that are asked for again, so rare ones go first."""
 
     def __init__(self, compute):
         super().__init__()
         self.compute = compute
+        self.aside = {}
 
     def __missing__(self, key):
-        if len(self) >= CACHE_ENTRIES:
+        value = self.aside.pop(key) if key in self.aside else self.compute(key)
+        if len(self) >= CACHE_ENTRIES // 2:
+            self.aside = dict(self)
             self.clear()
-        value = self[key] = self.compute(key)
+        self[key] = value
         return value
 
 
@@ -162,25 +166,26 @@ class BacktrackingEncoder:
     def _encode_word(self, word: str) -> bytes:
         data = word.encode()
         text = data[:-1].decode("latin-1") + chr(256 + data[-1])
-        chosen = [token for _, token in self.matches.iter_long(text)]
-        fits = self.fits
-        for pair in zip(chosen, chosen[1:]):
-            if not fits[pair]:
-                chosen = self._backtrack(text)
+        fits, chosen, before, at = self.fits, [], None, 0
+        for end, token in self.matches.iter_long(text):
+            if before is not None and not fits[before, token]:
+                self._backtrack(text, chosen, at)
                 break
+            chosen.append(token)
+            before, at = token, end + 1
         return array("I", chosen).tobytes()
 
-    def _backtrack(self, text: str) -> list[int]:
-        """Longest matches, replaced by shorter ones where neighbours don't fit.
-        Places from which no token leads on are never entered again."""
-        fits, shorter, length, longest = self.fits, self.shorter, self.length, self.matches.iter_long
-        chosen: list[int] = []
-        dead, at, before = set(), 0, None
-        while at < len(text):
+    def _backtrack(self, text: str, chosen: list[int], at: int) -> None:
+        """Complete the tokens chosen up to ``at`` by longest matches, replaced by
+        shorter ones where neighbours don't fit. Places from which no token leads on
+        are never entered again."""
+        fits, shorter, length, longest, end = self.fits, self.shorter, self.length, self.matches.iter_long, len(text)
+        dead, before = set(), chosen[-1]
+        while at < end:
             token = next(longest(text, at))[1]
             while True:
                 while token is not None and (
-                        at + length[token] in dead or before is not None and not fits[before, token]):
+                        before is not None and not fits[before, token] or at + length[token] in dead):
                     token = shorter[token]
                 if token is not None:
                     break
@@ -191,7 +196,6 @@ class BacktrackingEncoder:
             chosen.append(token)
             before = token
             at += length[token]
-        return chosen
 
     def _encode_foreign(self, text: str) -> bytes:
         """Ids of a piece with special tokens or with letters beyond Latin ones.
@@ -211,7 +215,7 @@ class BacktrackingEncoder:
         """Ids of a whole text as unsigned 32-bit integers."""
         if not text:
             return b""
-        if not self.foreign_pattern.search(text):
+        if "<|" not in text if text.isascii() else not self.foreign_pattern.search(text):
             return self._encode_plain(text)
         return b"".join(self._encode_foreign(piece) if self.foreign_pattern.search(piece) else self._encode_plain(piece)
                         for piece in text.split(" "))
@@ -235,14 +239,6 @@ def encoder(path: str) -> BacktrackingEncoder:
     return BacktrackingEncoder(path)
 
 
-def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """``doc_id`` and ``ids`` (array of int) of every text; NULL counts as empty."""
-    def run(doc_id, text):
-        yield doc_id, encoder(vocabulary).encode(text)
-
-    return flat_map(docs, ["doc_id", "text"], "doc_id long, ids array<int>", run)
-
-
 def token_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Encode and decode every text; return the token count and SHA-256 digests
     of the decimal ids and of the decoded text.

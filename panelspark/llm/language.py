@@ -17,6 +17,9 @@ UNDETERMINED = "und"
 #: Texts with fewer letters than this are encoded at all levels, which breaks
 #: most ties between sizes of a few bytes.
 SHORT, LEVELS = 1500, (6, 3, 9)
+#: Longer texts are encoded in pieces of this size, so that the dictionaries weigh
+#: as much in a long text as in a short one.
+PIECE = 32_000
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -48,13 +51,14 @@ class CompressionClassifier:
         smallest encoding exceeds the smallest, as a share of it. A text that is
         NULL or has no letter is undetermined."""
         data = _letters(text or "")
-        if data.isspace() or not self.dictionaries:
+        if not any(map(str.isalpha, text or "")) or not self.dictionaries:
             return UNDETERMINED, 0.0, 0.0
         if self.compressors is None:
             self.compressors = {language: [self._primed(sample, level) for level in LEVELS]
                                 for language, sample in self.dictionaries.items()}
         levels = len(LEVELS) if len(data) < SHORT else 1
-        sizes = sorted((sum(len(c.compress(data)) for c in compressors[:levels]), language)
+        pieces = [data[at:at + PIECE] for at in range(0, len(data), PIECE)]
+        sizes = sorted((sum(len(c.compress(piece)) for c in compressors[:levels] for piece in pieces), language)
                        for language, compressors in self.compressors.items())
         best, language = sizes[0]
         margin = (sizes[1][0] - best) / best if len(sizes) > 1 else 1.0

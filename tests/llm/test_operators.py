@@ -236,6 +236,27 @@ def test_classifiers_tell_held_out_documents_apart(spark):
     assert language.identify(nothing, language.learn_languages(nothing, pick("lang"))).count() == 0
 
 
+def test_the_margin_does_not_fade_in_long_texts():
+    rng = random.Random(9)
+    speech = {"aa": ["tha", "ing", "wer", "ost"], "bb": ["ción", "que", "dor", "ela"]}
+    make = lambda lang, n: " ".join(rng.choice(speech[lang]) + rng.choice(WORDS) + rng.choice(speech[lang]) for _ in range(n))
+    model = language.CompressionClassifier({lang: make(lang, 8000).encode() for lang in speech})
+    text = make("aa", 3000)
+    short, long = model.classify(text), model.classify(" ".join([text, make("aa", 300_000)]))
+    assert short[0] == long[0] == "aa" and long[2] > 0.5 * short[2] > 0.002
+    assert model.classify("½ ² 12")[0] == "und"
+
+
+def test_a_full_cache_keeps_what_is_asked_for_again(monkeypatch):
+    monkeypatch.setattr(bpe, "CACHE_ENTRIES", 10)
+    computed = []
+    cache = bpe.Cache(lambda key: computed.append(key))
+    for key in range(40):
+        assert cache[key] is None and cache["often"] is None
+        assert len(cache) + len(cache.aside) <= 10
+    assert computed.count("often") == 1 and len(computed) == 41
+
+
 def test_pipeline_stages_keep_columns_and_take_effect(spark, texts):
     import corpus_pipeline
     from panelspark.session import materialize
@@ -250,6 +271,13 @@ def test_pipeline_stages_keep_columns_and_take_effect(spark, texts):
     assert set(range(15)) <= ids and len(ids & {18, 19, 20, 21}) == 1
 
 
+def test_documents_stay_when_no_language_is_known(spark, docs):
+    import corpus_pipeline
+
+    unnamed = docs.selectExpr("*", "CAST(NULL AS string) AS lang")
+    assert dict(corpus_pipeline.STAGES)["language"](spark, unnamed, "").count() == docs.count()
+
+
 def test_one_row_of_each_text_is_left_when_ids_repeat_or_are_missing(spark):
     import corpus_pipeline
 

@@ -18,8 +18,10 @@ from panelspark.sources.tables import table_path
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose language can't be told. The languages are learned
-    from the documents that name theirs."""
+    from the documents that name theirs; if none does, all documents stay."""
     model = language.learn_languages(docs, docs.select("doc_id", F.col("lang").alias("class")))
+    if not model.dictionaries:
+        return docs
     rejected = language.identify(docs, model).where("rejected").select("doc_id")
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 

@@ -8,6 +8,8 @@ files and lineage cuts survive the loss of an executor.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,9 +28,37 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+_recordings: list[list[str]] = []
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job inside the shared folder."""
-    return paths.join(shared_folder(spark), "panelspark", f"{name}-{uuid.uuid4().hex[:12]}")
+    folder = paths.join(shared_folder(spark), "panelspark", f"{name}-{uuid.uuid4().hex[:12]}")
+    for made in _recordings:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def recorded_folders() -> Iterator[list[str]]:
+    """The run folders made inside, so that a job of many steps can remove those of a
+    step whose result is stored."""
+    made: list[str] = []
+    _recordings.append(made)
+    try:
+        yield made
+    finally:
+        _recordings.remove(made)
+
+
+def remove_folders(spark: SparkSession, made: list[str], needed: DataFrame) -> list[str]:
+    """Remove folders recorded by :func:`recorded_folders`, but for those that
+    ``needed`` still reads. Returns what is left."""
+    read = {part for file in needed.inputFiles() for part in file.split("/")}
+    left = [folder for folder in made if folder.rsplit("/", 1)[1] in read]
+    for folder in set(made) - set(left):
+        paths.remove(spark, folder)
+    return left
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from panelspark.llm import bpe, exact_copies, language, licences, packing, quality, repeated_windows, shingle_join
 from panelspark.llm import toxicity, vectors
+from panelspark.session import materialize
 
 SCHEMA = "doc_id long, text string, n_chars long, score string, part string, component_id string, kept_text string"
 WORDS = [a + b for a in ("ka", "lo", "mi", "tu", "re") for b in ("ban", "dor", "fel", "gim", "sut", "")]
@@ -259,7 +260,6 @@ def test_a_full_cache_keeps_what_is_asked_for_again(monkeypatch):
 
 def test_pipeline_stages_keep_columns_and_take_effect(spark, texts):
     import corpus_pipeline
-    from panelspark.session import materialize
 
     docs = _frame(spark, texts).selectExpr("*", "'xx' AS lang")
     left = docs
@@ -271,6 +271,21 @@ def test_pipeline_stages_keep_columns_and_take_effect(spark, texts):
     assert set(range(15)) <= ids and len(ids & {18, 19, 20, 21}) == 1
 
 
+def test_a_stage_removes_the_files_of_the_one_before(spark, texts):
+    import corpus_pipeline
+    from panelspark.session import run_folder
+    from panelspark.sources import paths
+
+    shared = run_folder(spark, "x").rsplit("/", 1)[0]
+    docs = _frame(spark, texts).selectExpr("*", "'xx' AS lang")
+    before = set(paths.list_names(spark, shared))
+    sizes = []
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = materialize(stage(spark, docs, ""))
+        sizes.append(len(set(paths.list_names(spark, shared)) - before))
+    assert docs.count() > 0 and sizes[3] < sizes[2]
+
+
 def test_documents_stay_when_no_language_is_known(spark, docs):
     import corpus_pipeline
 

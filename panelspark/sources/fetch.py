@@ -28,7 +28,6 @@ from panelspark.schema import PAGE_SCHEMA
 from panelspark.session import materialize
 from panelspark.sources import pages as page_ops
 
-REQUEST_SCHEMA = "series string, page bigint"
 #: Pages that a series may announce; a greater number is taken for an error.
 MOST_PAGES = 100_000
 

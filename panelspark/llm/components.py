@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.session import materialize
@@ -16,7 +16,8 @@ def _fingerprint(edges: DataFrame) -> tuple:
 
 def _to_smallest(edges: DataFrame) -> DataFrame:
     """Beside each edge, the smallest of ``a`` and everything that ``a`` is linked to."""
-    return edges.withColumn("least", F.least("a", F.min("b").over(Window.partitionBy("a"))))
+    least = edges.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
+    return edges.join(least, "a")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

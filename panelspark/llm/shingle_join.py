@@ -11,16 +11,22 @@ buckets of those. The order puts the corpus's most frequent shingles last, so a
 passage that many documents quote doesn't bring them all together.
 What a bucket's tree lets through is clustered, and inside a cluster the pairs
 that survive the bound are verified on their whole sets.
+
+Buckets and clusters have no largest size. Large ones are cut into parts, which
+are joined each on its own first; a few members that visit every part connect
+the parts of a family of near-copies. Only members still outside the largest
+component then meet all other parts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from panelspark.llm.batches import flat_map
 from panelspark.llm.components import connected_components
@@ -30,6 +36,8 @@ from panelspark.session import materialize
 #: Coordinates of a point in a bucket, and in a cluster, where the sets are at hand.
 GROUPS, FINE_GROUPS = 128, 1024
 LEAF = 32
+#: Members of a large bucket or cluster that visit all its parts, about.
+VISITORS = 8
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 
 
@@ -68,11 +76,14 @@ def frequent_shingles(docs: DataFrame, percent: int, size: int, tracked: int = 6
 
 
 class Clusters:
-    """Union-find over positions, with every position's root at hand."""
+    """Union-find over positions, with every position's root at hand. Positions
+    with equal labels are connected from the start."""
 
-    def __init__(self, size: int):
-        self.root = np.arange(size)
-        self.members = {i: [i] for i in range(size)}
+    def __init__(self, labels: np.ndarray):
+        self.root = np.unique(labels, return_inverse=True)[1]
+        self.members: dict[int, list[int]] = {}
+        for i, root in enumerate(self.root.tolist()):
+            self.members.setdefault(root, []).append(i)
 
     def join(self, a: int, b: int) -> bool:
         a, b = int(self.root[a]), int(self.root[b])
@@ -124,46 +135,106 @@ class CountTree:
         return links
 
 
-def _bucket_links(percent: int):
-    """Possible links within each bucket of a group of buckets."""
-    def run(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["shingle", "doc_id"])
-        shingles, ids = group["shingle"].to_numpy(), group["doc_id"].to_numpy()
-        points = np.stack([np.frombuffer(p, np.int32) for p in group["point"]])
-        bounds = np.append(np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1])), len(ids))
+def _possible_links(percent: int):
+    """Pairs of each bucket whose points allow the similarity, as far as they connect."""
+    def run(bounds: np.ndarray, ids: np.ndarray, roots: np.ndarray, points: pa.Array) -> list[np.ndarray]:
+        points = np.frombuffer(b"".join(points.to_pylist()), np.int32).reshape(-1, GROUPS)
         sizes = np.diff(bounds)
         pairs = bounds[:-1][sizes == 2]  # most buckets hold two documents
         overlap = np.minimum(points[pairs], points[pairs + 1]).sum(1)
         near = (100 + percent) * overlap >= percent * (points[pairs].sum(1) + points[pairs + 1].sum(1))
         links = [np.stack([ids[pairs[near]], ids[pairs[near] + 1]], 1)]
         for start, size in zip(bounds[:-1][sizes > 2], sizes[sizes > 2]):
-            own = ids[start:start + size]
-            found = CountTree(points[start:start + size], percent).join(Clusters(size))
-            links.append(own[np.array(found, int).reshape(-1, 2)])
-        return pd.DataFrame(np.unique(np.concatenate(links), axis=0), columns=["a", "b"])
+            bucket = slice(start, start + size)
+            found = CountTree(points[bucket], percent).join(Clusters(roots[bucket]))
+            links.append(ids[bucket][np.array(found, int).reshape(-1, 2)])
+        return links
     return run
 
 
 def _verified_links(percent: int, size: int):
-    """Links between the documents of each cluster of a group of clusters."""
-    def run(group: pd.DataFrame) -> pd.DataFrame:
+    """Pairs of each cluster whose sets are as similar as asked for, as far as they connect."""
+    def run(bounds: np.ndarray, ids: np.ndarray, roots: np.ndarray, texts: pa.Array) -> list[np.ndarray]:
         links = []
-        for _, cluster in group.groupby(["cluster", "part"]):
-            ids = cluster["doc_id"].to_numpy()
-            sets = [shingle_set(text, size) for text in cluster["text"]]
+        for start, end in zip(bounds[:-1], bounds[1:]):
+            sets = [shingle_set(text.as_py(), size) for text in texts[start:end]]
 
             def similar(a: int, b: int) -> bool:
                 shared = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
                 return 100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared)
 
             tree = CountTree(np.stack([point(s, FINE_GROUPS) for s in sets]), percent)
-            links += [(ids[a], ids[b]) for a, b in tree.join(Clusters(len(ids)), similar)]
-        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+            found = tree.join(Clusters(roots[start:end]), similar)
+            links.append(ids[start:end][np.array(found, int).reshape(-1, 2)])
+        return links
     return run
 
 
-def join_similar(docs: DataFrame, percent: int = 80, size: int = 5, block: int = 2000,
-                 bucket_rows: int = 100_000) -> DataFrame:
+def _by_key(link: Callable[..., list[np.ndarray]]):
+    """Call ``link`` on runs of whole groups of rows that come sorted by key."""
+    def linked(table: pa.Table) -> pa.RecordBatch:
+        keys, ids, roots = (table[name].to_numpy() for name in ("key", "doc_id", "root"))
+        bounds = np.append(np.flatnonzero(np.append(True, keys[1:] != keys[:-1])), len(keys))
+        found = np.unique(np.concatenate(link(bounds, ids, roots, table["content"].combine_chunks())), axis=0)
+        return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys = batch["key"].to_numpy()
+            last = int(np.argmax(keys == keys[-1]))
+            if last or (held and held[-1]["key"][-1].as_py() != keys[0]):
+                ready = pa.Table.from_batches([*held, batch.slice(0, last)])
+                held = []
+                yield linked(ready)
+            held.append(batch.slice(last))
+        if held:
+            yield linked(pa.Table.from_batches(held))
+    return run
+
+
+def _links_in_groups(members: DataFrame, content: DataFrame, link: Callable[..., list[np.ndarray]]) -> DataFrame:
+    """Links that connect the members of each group as all their links would.
+
+    ``members`` (stored) has doc_id, group, rows (the group's size) and parts, the number of
+    tasks that the group needs; ``content`` has doc_id and what ``link`` compares.
+    """
+    own = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
+    visits = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("rows")) < VISITORS
+    upto = lambda count: F.sequence(F.lit(0).cast("long"), count - 1)
+
+    def compare(dealt: DataFrame) -> DataFrame:
+        return materialize(dealt.join(content, "doc_id").select("key", "doc_id", "root", "content")
+                           .repartition("key").sortWithinPartitions("key", "doc_id")
+                           .mapInArrow(_by_key(link), "a long, b long"))
+
+    links = compare(members.withColumn("part", F.explode(
+        F.when((F.col("parts") > 1) & visits, upto(F.col("parts"))).otherwise(F.array(own))))
+        .select("doc_id", F.col("doc_id").alias("root"), F.xxhash64("group", "part").alias("key")))
+    large = members.where("parts > 1")
+    if large.isEmpty():
+        return links
+
+    roots = connected_components(links).withColumnRenamed("id", "doc_id")
+    large = materialize(large.join(roots, "doc_id", "left").withColumn("root", F.coalesce("component_id", "doc_id"))
+                        .drop("component_id"))
+    outside = (large.groupBy("group", "root").agg(F.count("*").alias("held"), F.first("rows").alias("rows"),
+                                                  F.first("parts").alias("parts"))
+               .groupBy("group").agg(F.max_by("root", F.struct("held", "root")).alias("main"),
+                                     F.ceil((F.first("rows") - F.max("held")) * F.first("parts") / F.first("rows"))
+                                     .alias("outer_parts")).where("outer_parts > 0"))
+    cell = lambda outer, part: F.struct(outer.cast("long").alias("outer"), part.cast("long").alias("part"))
+    as_any = F.transform(upto(F.col("outer_parts")), lambda outer: cell(outer, own))
+    as_outer = F.transform(upto(F.col("parts")), lambda part: cell(F.pmod(F.xxhash64("doc_id"), F.col("outer_parts")), part))
+    cells = F.when(F.col("root") == F.col("main"), as_any).otherwise(F.array_union(as_any, as_outer))
+    return links.union(compare(large.join(outside, "group").withColumn("cell", F.explode(cells))
+                               .select("doc_id", "root", F.xxhash64("group", "cell").alias("key"))))
+
+
+def join_similar(docs: DataFrame, percent: int = 80, size: int = 5, bucket_rows: int = 20_000,
+                 cluster_weight: int = 2_000_000) -> DataFrame:
     """Link documents whose shingle sets share at least ``percent`` per cent of
     their union, and return every document's component.
 
@@ -173,8 +244,9 @@ def join_similar(docs: DataFrame, percent: int = 80, size: int = 5, block: int =
     component with a NULL id each. A repeated doc_id must repeat its text. Other
     columns are ignored.
 
-    Equal sets are joined by digest, so copies cost one row each. Clusters of
-    possible links over ``block`` documents are verified in pairs of parts.
+    Equal sets are joined by digest, so copies cost one row each. One task holds
+    about ``bucket_rows`` points, or clustered documents of ``cluster_weight``
+    shingles, their points included; larger buckets and clusters take more tasks.
     """
     frequent = frequent_shingles(docs, percent, size)
 
@@ -185,33 +257,28 @@ def join_similar(docs: DataFrame, percent: int = 80, size: int = 5, block: int =
 
     surveyed = materialize(flat_map(
         docs, ["doc_id", "text"],
-        "doc_id long, n_shingles long, digest string, first array<long>, point binary", survey))
+        "doc_id long, n_shingles long, digest string, first array<long>, point binary", survey).withColumn("row", F.monotonically_increasing_id()))
     sets = surveyed.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    first = sets.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    classes = materialize(sets.select("doc_id", "digest").join(first, "digest").select("doc_id", "first_id"))
-    distinct = sets.join(classes.where("doc_id = first_id").select("doc_id").distinct(), "doc_id", "left_semi")
-
-    buckets = (distinct.select("doc_id", F.explode("first").alias("shingle"))
-               .withColumn("times", F.count("*").over(Window.partitionBy("shingle"))).where("times > 1")
-               .select("doc_id", "shingle"))
-    met = materialize(buckets.join(distinct.select("doc_id", "point"), "doc_id"))
-    groups = max(1, met.count() // bucket_rows)
-    possible = (met.groupBy(F.pmod(F.xxhash64("shingle"), F.lit(groups)).alias("group"))
-                .applyInPandas(_bucket_links(percent), "a long, b long"))
-    clusters = connected_components(possible).select(F.col("id").alias("doc_id"), F.col("component_id").alias("cluster"))
-
-    # A large cluster is cut into parts, and each pair of parts is one task's work.
-    sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / block).cast("int").alias("parts"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
-    others = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(
-        F.least(other, F.col("own")).alias("low"), F.greatest(other, F.col("own")).alias("high")))
-    dealt = (clusters.join(sizes, "cluster").withColumn("own", own).withColumn("part", F.explode(others))
-             .where("parts = 1 OR part.low < part.high")
-             .select("doc_id", "cluster", F.concat_ws("-", "part.low", "part.high").alias("part"),
-                     F.when(F.col("parts") > 1, F.xxhash64("cluster", "part")).otherwise(
-                         F.pmod(F.xxhash64("cluster"), F.lit(256))).alias("group")))
-    links = (docs.select("doc_id", "text").join(dealt, "doc_id").groupBy("group")
-             .applyInPandas(_verified_links(percent, size), "a long, b long"))
+    first = materialize(sets.groupBy("digest").agg(F.min(F.struct("doc_id", "row")).alias("first"))
+                        .select("digest", F.col("first.doc_id").alias("first_id"), "first.row"))
+    classes = sets.select("doc_id", "digest").join(first, "digest").select("doc_id", "first_id")
+    distinct = sets.join(first, "row", "left_semi")
+
+    # Near-copies share many buckets; of buckets with the same members, one is enough.
+    shown = distinct.select("doc_id", F.explode("first").alias("group"))
+    same_members = [F.bit_xor(F.xxhash64("doc_id", F.lit(i))).alias(f"members{i}") for i in range(2)]
+    buckets = (shown.groupBy("group").agg(F.count("*").alias("rows"), *same_members).where("rows > 1")
+               .groupBy("rows", "members0", "members1").agg(F.min("group").alias("group"))
+               .select("group", "rows", F.ceil(F.col("rows") / bucket_rows).alias("parts")))
+    possible = _links_in_groups(materialize(shown.join(buckets, "group")),
+                                distinct.select("doc_id", F.col("point").alias("content")), _possible_links(percent))
+
+    clusters = (connected_components(possible).withColumnRenamed("id", "doc_id").withColumnRenamed("component_id", "group")
+                .join(distinct.select("doc_id", "n_shingles"), "doc_id"))
+    sizes = clusters.groupBy("group").agg(F.count("*").alias("rows"), F.ceil(
+        F.sum(F.col("n_shingles") + FINE_GROUPS) / cluster_weight).alias("parts"))
+    members = materialize(clusters.join(sizes, "group").select("doc_id", "group", "rows", "parts"))
+    links = _links_in_groups(members, docs.select("doc_id", F.col("text").alias("content")), _verified_links(percent, size))
     components = connected_components(links.union(classes.select("doc_id", "first_id")))
     return (surveyed.select("doc_id", "n_shingles")
             .join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")

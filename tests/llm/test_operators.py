@@ -116,24 +116,49 @@ def test_repeated_windows_match_a_scan_in_order(docs, texts, empty):
     assert repeated_windows.remove_repeats(empty).count() == 0
 
 
-def test_similar_documents_match_brute_force(docs, texts, empty):
+def _components_by_brute_force(texts):
     sets = {}
     for doc_id, text in texts:
         words = (text or "").lower().split()
         sets[doc_id] = {tuple(words[i:i + 4]) for i in range(max(1, len(words) - 3))} if words else set()
     component = {doc_id: doc_id for doc_id in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
-                    component[a] = component[b] = min(component[a], component[b])
-    found = _by_id(shingle_join.join_similar(docs, percent=85, size=4, block=3))
-    assert {i: (r["n_shingles"], r["component_id"]) for i, r in found.items()} == {
-        i: (len(sets[i]), component[i]) for i in sets}
-    assert len(set(component.values())) < len(sets) - 3
+    linked = [(a, b) for a in sets for b in sets
+              if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    changed = True
+    while changed:
+        changed = False
+        for a, b in linked:
+            if component[a] != component[b]:
+                component[a] = component[b] = min(component[a], component[b])
+                changed = True
+    return {doc_id: (len(sets[doc_id]), component[doc_id]) for doc_id in sets}
+
+
+@pytest.mark.parametrize("limits", [{}, {"bucket_rows": 3, "cluster_weight": 4000}])
+def test_similar_documents_match_brute_force(docs, texts, empty, limits):
+    found = _by_id(shingle_join.join_similar(docs, percent=85, size=4, **limits))
+    want = _components_by_brute_force(texts)
+    assert {i: (r["n_shingles"], r["component_id"]) for i, r in found.items()} == want
+    assert len({component for _, component in want.values()}) < len(want) - 3
     assert shingle_join.join_similar(empty).count() == 0
 
 
+def test_a_family_of_near_copies_over_many_parts_keeps_every_link(spark):
+    """Made-up texts that drift away from one another, so that many pairs of one
+    bucket and cluster are just below or above the similarity asked for."""
+    rng = random.Random(11)
+    base, rows = [rng.choice(WORDS) + rng.choice(WORDS) for _ in range(120)], []
+    for i in range(240):
+        words = list(base)
+        for at in rng.sample(range(120), rng.choice([1, 2, 3, 4, 5])):
+            words[at] = f"x{rng.randrange(40)}"
+        rows.append((i * 7 % 240, " ".join(words)))
+    found = _by_id(shingle_join.join_similar(_frame(spark, rows), percent=85, size=4, bucket_rows=25, cluster_weight=30_000))
+    want = _components_by_brute_force(rows)
+    assert {i: (r["n_shingles"], r["component_id"]) for i, r in found.items()} == want
+    assert 3 < len({component for _, component in want.values()}) < 200
+
+
 def test_licence_phrases_and_copied_notices(spark, empty):
     notice = licences.TEMPLATES["bsd"]
     found = _by_id(licences.scan_licences(_frame(spark, [

@@ -33,7 +33,7 @@ from panelspark.llm.components import connected_components
 from panelspark.llm.shingles import ngram_hashes
 from panelspark.session import materialize
 
-#: Coordinates of a point in a bucket, and in a cluster, where the sets are at hand.
+#: Least coordinates of a point in a bucket, and those in a cluster, where the sets are at hand.
 GROUPS, FINE_GROUPS = 128, 1024
 LEAF = 32
 #: Members of a large bucket or cluster that visit all its parts, about.
@@ -52,6 +52,19 @@ def point(shingles: np.ndarray, groups: int = GROUPS) -> np.ndarray:
     return np.bincount(shingles & (groups - 1), minlength=groups).astype(np.int32)
 
 
+def level(n_shingles: int) -> int:
+    """How often the coordinates of a point double, so that groups stay small: the
+    counts of large groups are alike whatever the texts."""
+    return max(0, (n_shingles // (4 * GROUPS)).bit_length() - 1)
+
+
+def fold(points: list[bytes], groups: int) -> np.ndarray:
+    """Points of ``groups`` coordinates, made of those with as many or more."""
+    if all(len(p) == 2 * groups for p in points):
+        return np.frombuffer(b"".join(points), np.uint16).reshape(-1, groups).astype(np.int32)
+    return np.stack([np.frombuffer(p, np.uint16).reshape(-1, groups).sum(0, dtype=np.int32) for p in points])
+
+
 def first_shingles(shingles: np.ndarray, percent: int, frequent: np.ndarray) -> np.ndarray:
     """As many hashes as a set must show so that any set sharing ``percent`` of
     their union shows one of them too. Frequent ones come last."""
@@ -137,8 +150,7 @@ class CountTree:
 
 def _possible_links(percent: int):
     """Pairs of each bucket whose points allow the similarity, as far as they connect."""
-    def run(bounds: np.ndarray, ids: np.ndarray, roots: np.ndarray, points: pa.Array) -> list[np.ndarray]:
-        points = np.frombuffer(b"".join(points.to_pylist()), np.int32).reshape(-1, GROUPS)
+    def joined(bounds: np.ndarray, ids: np.ndarray, roots: np.ndarray, points: np.ndarray) -> list[np.ndarray]:
         sizes = np.diff(bounds)
         pairs = bounds[:-1][sizes == 2]  # most buckets hold two documents
         overlap = np.minimum(points[pairs], points[pairs + 1]).sum(1)
@@ -149,6 +161,15 @@ def _possible_links(percent: int):
             found = CountTree(points[bucket], percent).join(Clusters(roots[bucket]))
             links.append(ids[bucket][np.array(found, int).reshape(-1, 2)])
         return links
+
+    def run(bounds: np.ndarray, ids: np.ndarray, roots: np.ndarray, content: pa.Array) -> list[np.ndarray]:
+        points, sizes, links = np.array(content.to_pylist(), object), np.diff(bounds), []
+        groups = np.minimum.reduceat(np.array([len(p) // 2 for p in points]), bounds[:-1])
+        for width in np.unique(groups):
+            rows = np.repeat(groups == width, sizes)
+            links += joined(np.append(0, np.cumsum(sizes[groups == width])), ids[rows], roots[rows],
+                            fold(points[rows].tolist(), width))
+        return links
     return run
 
 
@@ -245,19 +266,22 @@ def join_similar(docs: DataFrame, percent: int = 80, size: int = 5, bucket_rows:
     columns are ignored.
 
     Equal sets are joined by digest, so copies cost one row each. One task holds
-    about ``bucket_rows`` points, or clustered documents of ``cluster_weight``
+    about ``bucket_rows`` points (fewer of long texts), or clustered documents of ``cluster_weight``
     shingles, their points included; larger buckets and clusters take more tasks.
     """
     frequent = frequent_shingles(docs, percent, size)
 
     def survey(doc_id, text):
         shingles = shingle_set(text, size)
+        # Similar sets have at least this share of the size, so they meet on the smaller one's level.
+        own, least = level(len(shingles)), level(-(-percent * len(shingles) // 100))
         yield (doc_id, len(shingles), xxhash.xxh3_128_hexdigest(shingles.tobytes()),
-               first_shingles(shingles, percent, frequent), point(shingles).tobytes())
+               first_shingles(shingles, percent, frequent), list(range(least, own + 1)),
+               point(shingles, GROUPS << own).astype(np.uint16).tobytes())
 
     surveyed = materialize(flat_map(
         docs, ["doc_id", "text"],
-        "doc_id long, n_shingles long, digest string, first array<long>, point binary", survey).withColumn("row", F.monotonically_increasing_id()))
+        "doc_id long, n_shingles long, digest string, first array<long>, levels array<int>, point binary", survey).withColumn("row", F.monotonically_increasing_id()))
     sets = surveyed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     first = materialize(sets.groupBy("digest").agg(F.min(F.struct("doc_id", "row")).alias("first"))
                         .select("digest", F.col("first.doc_id").alias("first_id"), "first.row"))
@@ -265,12 +289,14 @@ def join_similar(docs: DataFrame, percent: int = 80, size: int = 5, bucket_rows:
     distinct = sets.join(first, "row", "left_semi")
 
     # Near-copies share many buckets; of buckets with the same members, one is enough.
-    shown = distinct.select("doc_id", F.explode("first").alias("group"))
+    shown = (distinct.select("doc_id", "first", F.explode("levels").alias("level"))
+             .select("doc_id", "level", F.explode("first").alias("shingle"))
+             .select("doc_id", "level", F.xxhash64("shingle", "level").alias("group")))
     same_members = [F.bit_xor(F.xxhash64("doc_id", F.lit(i))).alias(f"members{i}") for i in range(2)]
-    buckets = (shown.groupBy("group").agg(F.count("*").alias("rows"), *same_members).where("rows > 1")
-               .groupBy("rows", "members0", "members1").agg(F.min("group").alias("group"))
-               .select("group", "rows", F.ceil(F.col("rows") / bucket_rows).alias("parts")))
-    possible = _links_in_groups(materialize(shown.join(buckets, "group")),
+    buckets = (shown.groupBy("group").agg(F.count("*").alias("rows"), F.first("level").alias("level"), *same_members)
+               .where("rows > 1").groupBy("level", "rows", "members0", "members1").agg(F.min("group").alias("group"))
+               .select("group", "rows", F.ceil(F.col("rows") * F.pow(F.lit(2), "level") / bucket_rows).alias("parts")))
+    possible = _links_in_groups(materialize(shown.drop("level").join(buckets, "group")),
                                 distinct.select("doc_id", F.col("point").alias("content")), _possible_links(percent))
 
     clusters = (connected_components(possible).withColumnRenamed("id", "doc_id").withColumnRenamed("component_id", "group")

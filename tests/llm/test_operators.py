@@ -159,6 +159,23 @@ def test_a_family_of_near_copies_over_many_parts_keeps_every_link(spark):
     assert 3 < len({component for _, component in want.values()}) < 200
 
 
+def test_long_near_copies_link_across_levels_and_other_long_texts_do_not_meet(spark):
+    """Made-up texts around the sizes where points gain coordinates; all share an opening."""
+    rng = random.Random(12)
+    make = lambda n: [f"{rng.choice(WORDS)}{rng.randrange(10_000)}" for _ in range(n)]
+    opening, rows = make(40), []
+    for size in (1000, 1150, 2100, 4200, 9000):
+        text = opening + make(size)
+        rows += [text, text[:int(len(text) * 0.87)], opening + make(size)]
+    texts = [(i, " ".join(words)) for i, words in enumerate(rows)]
+    found = _by_id(shingle_join.join_similar(_frame(spark, texts), percent=85, size=4))
+    assert {i: (r["n_shingles"], r["component_id"]) for i, r in found.items()} == _components_by_brute_force(texts)
+    assert [found[i]["component_id"] for i in range(6)] == [0, 0, 2, 3, 3, 5]
+    points = [shingle_join.shingle_set(text, 4) for _, text in texts[-3:]]
+    points = np.stack([shingle_join.point(p, shingle_join.GROUPS << shingle_join.level(len(p))) for p in (points[0], points[2])])
+    assert shingle_join.CountTree(points, 85).join(shingle_join.Clusters(np.arange(2))) == []
+
+
 def test_licence_phrases_and_copied_notices(spark, empty):
     notice = licences.TEMPLATES["bsd"]
     found = _by_id(licences.scan_licences(_frame(spark, [

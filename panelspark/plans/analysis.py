@@ -91,8 +91,13 @@ def series_freshness(catalog_df: DataFrame, raw: DataFrame, pages: DataFrame) ->
 
 
 def _join_keys(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-    """Join on the staging key; a missing indicator id equals a missing one."""
-    renamed = right.withColumnsRenamed({k: f"_right_{k}" for k in STAGING_KEY})
+    """Join on the staging key; a missing indicator id equals a missing one.
+
+    Both sides grow with the log. Decoded page records look far smaller to Spark's
+    estimate than they are, so they would be collected on the driver for a broadcast;
+    a merge join holds neither side in memory.
+    """
+    renamed = right.withColumnsRenamed({k: f"_right_{k}" for k in STAGING_KEY}).hint("merge")
     same = reduce(lambda x, y: x & y, [F.col(k).eqNullSafe(F.col(f"_right_{k}")) for k in STAGING_KEY])
     joined = left.join(renamed, same, how)
     if how == "full":
@@ -137,7 +142,7 @@ def missed_reverts(records: DataFrame, raw: DataFrame) -> DataFrame:
     row) although they differ from the version staging selects for their key."""
     fetched = keyed_records(records).dropDuplicates(RECORD_FIELDS)
     stored = raw.select(*RECORD_FIELDS).where(valid_key_condition())
-    known = fetched.alias("f").join(stored.alias("s"), same_record("f", "s"), "left_semi")
+    known = fetched.alias("f").join(stored.alias("s").hint("merge"), same_record("f", "s"), "left_semi")
     winners = valid_keys(latest_per_key(raw, RAW_KEY, ["inserted_at", "row_hash"]))
     winners = keyed_records(winners).select(*STAGING_KEY, *[F.col(f).alias(f"w_{f}") for f in RECORD_FIELDS])
     differs = reduce(

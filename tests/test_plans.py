@@ -5,7 +5,10 @@ from __future__ import annotations
 import pytest
 
 from panelspark import runners
-from panelspark.plans import models
+from panelspark.plans import analysis, models
+from panelspark.schema import RECORD_FIELDS
+from panelspark.session import materialize
+from tests.builders import raw_frame
 
 
 def physical(df) -> str:
@@ -36,3 +39,12 @@ def test_key_filter_reaches_the_scan(spark, sf0001):
 def test_newest_version_is_limited_before_the_shuffle(spark, sf0001):
     plan = physical(runners._staging(spark, sf0001))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_fetched_records_are_never_broadcast(spark):
+    raw = materialize(raw_frame(spark))  # stored, so that Spark knows how small it is
+    reverts = analysis.missed_reverts(raw.select(*RECORD_FIELDS), raw)
+    assert "Broadcast" not in physical(reverts)
+    # The golden log replaces two observations; a fetch of the old values isn't taken over.
+    assert sorted((r.annee, r.latest_value, r.fetched_value) for r in reverts.fillna(-1.0).collect()) == [
+        (2001, 125.0, 140.0), (2002, -1.0, 130.0)]

@@ -48,3 +48,8 @@ def test_fetched_records_are_never_broadcast(spark):
     # The golden log replaces two observations; a fetch of the old values isn't taken over.
     assert sorted((r.annee, r.latest_value, r.fetched_value) for r in reverts.fillna(-1.0).collect()) == [
         (2001, 125.0, 140.0), (2002, -1.0, 130.0)]
+
+
+@pytest.mark.parametrize("query", [runners.check_relationships, runners.star_join_report, runners.label_conflicts])
+def test_newest_versions_are_chosen_once(spark, sf0001, query):
+    assert "Window" not in physical(query(spark, sf0001))

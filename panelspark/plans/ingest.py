@@ -40,16 +40,13 @@ def same_record(left: str, right: str) -> Column:
 
 
 def known_candidates(batch: DataFrame, history: DataFrame) -> DataFrame:
-    """History records that equal some batch record, as distinct records.
+    """History records that equal some batch record, repeats kept.
 
-    Spark picks the join from the measured size of the batch.
+    Spark picks the join from the size of the batch. Neither side is made distinct:
+    that would shuffle it once more and changes nothing for semi and anti joins.
     """
-    distinct_batch = batch.select(*RECORD_FIELDS).distinct()
-    return (
-        history.select(*RECORD_FIELDS).alias("h")
-        .join(distinct_batch.alias("b"), same_record("h", "b"), "left_semi")
-        .distinct()
-    )
+    return history.select(*RECORD_FIELDS).alias("h").join(
+        batch.select(*RECORD_FIELDS).alias("b"), same_record("h", "b"), "left_semi")
 
 
 def new_rows_only(batch: DataFrame, history: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +15,14 @@ from panelspark import catalog
 from panelspark.operators import clean
 from panelspark.operators.quality import CheckFailed, evaluate, require_passed
 from panelspark.plans import ingest, models
-from panelspark.schema import RAW_KEY, STAGING_COLUMNS, STAGING_KEY
+from panelspark.schema import STAGING_COLUMNS, STAGING_KEY
 from panelspark.session import materialize
 from panelspark.sources import paths, sinks
 from panelspark.sources.tables import read_raw
 
+# Orders the versions of one key: load time, then fingerprint.
+_STAMP = ["_inserted_at", "_row_hash"]
+
 
 @dataclass
 class RunResult:
@@ -124,10 +128,9 @@ def release_in_turn(builds: list[tuple[DataFrame, DataFrame]], warehouse: str) -
 
 
 def versioned_staging(raw: DataFrame) -> DataFrame:
-    """Staging rows plus the version stamp (load time, fingerprint) of the
-    raw row that won, needed to merge later batches by recency."""
-    latest = clean.valid_keys(clean.latest_per_key(raw, RAW_KEY, ["inserted_at", "row_hash"]))
-    return latest.select(
+    """Staging rows, one per key, plus the version stamp (load time, fingerprint) of
+    the raw row that won, needed to merge later batches by recency."""
+    versions = clean.valid_keys(raw).select(
         F.col("countryiso3code").alias("pays_code"),
         F.col("country.value").alias("pays_nom"),
         F.col("date").cast("long").alias("annee"),
@@ -137,6 +140,7 @@ def versioned_staging(raw: DataFrame) -> DataFrame:
         F.col("inserted_at").alias("_inserted_at"),
         F.col("row_hash").alias("_row_hash"),
     )
+    return clean.latest_per_key(versions, STAGING_KEY, _STAMP)
 
 
 def merge_into_staging(batch_raw: DataFrame, location: str, part: int) -> None:
@@ -147,5 +151,13 @@ def merge_into_staging(batch_raw: DataFrame, location: str, part: int) -> None:
 
 
 def read_staging_table(spark: SparkSession, location: str) -> DataFrame:
+    """The newest version of every key in a stored staging table.
+
+    A part holds one version of a key. Where every part was loaded after the one
+    before, its number alone tells the newest, and no stamp needs to be shuffled.
+    """
     parts = sinks.read_parts(spark, location)
-    return sinks.newest_rows(parts, STAGING_KEY, ["_inserted_at", "_row_hash"]).select(*STAGING_COLUMNS)
+    loaded = F.unix_micros("_inserted_at")
+    spans = parts.groupBy(sinks.PART).agg(F.min(loaded).alias("first"), F.max(loaded).alias("last")).orderBy(sinks.PART).collect()
+    in_order = all(a["last"] < b["first"] for a, b in pairwise(spans))
+    return sinks.newest_rows(parts, STAGING_KEY, None if in_order else _STAMP).select(*STAGING_COLUMNS)

@@ -112,7 +112,8 @@ def write_part(df: DataFrame, location: str, part: int, partition_by: list[str]
     folder = paths.join(location, f"{PART}={part}")
     if paths.exists(df.sparkSession, paths.join(folder, "_SUCCESS")):
         return
-    writer = df.write.mode("append")
+    # Fingerprints are hexadecimal text, which zstd halves and the default keeps.
+    writer = df.write.mode("append").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(folder)

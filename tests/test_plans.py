@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
+
 import pytest
+from pyspark.sql import functions as F
 
 from panelspark import runners
-from panelspark.plans import analysis, models
+from panelspark.plans import analysis, jobs, models
 from panelspark.schema import RECORD_FIELDS
 from panelspark.session import materialize
-from tests.builders import raw_frame
+from tests.builders import B1, B2, raw_frame
+from tests.compare import same_rows
 
 
 def physical(df) -> str:
@@ -53,3 +58,13 @@ def test_fetched_records_are_never_broadcast(spark):
 @pytest.mark.parametrize("query", [runners.check_relationships, runners.star_join_report, runners.label_conflicts])
 def test_newest_versions_are_chosen_once(spark, sf0001, query):
     assert "Window" not in physical(query(spark, sf0001))
+
+
+def test_a_merge_in_load_order_shuffles_no_stamps(spark):
+    raw = raw_frame(spark)
+    table = os.path.join(tempfile.mkdtemp(prefix="staging-"), "table")
+    for part, moment in enumerate((B1, B2)):
+        jobs.merge_into_staging(raw.where(F.col("inserted_at") == F.lit(moment)), table, part)
+    merged = jobs.read_staging_table(spark, table)
+    assert "_row_hash" not in physical(merged)
+    assert same_rows([tuple(r) for r in merged.collect()], [tuple(r) for r in models.staging_long(raw).collect()])[0]

@@ -14,23 +14,27 @@ from pyspark.sql import Window
 
 from panelspark.plans.ingest import newest_rows, same_record
 from panelspark.schema import RAW_COLUMNS, RECORD_FIELDS
-from panelspark.sources import paths
+from panelspark.session import run_folder
+from panelspark.sources import loads, paths
 
 
 def replay_loads(spark: SparkSession, raw: DataFrame, folder: str, window: int) -> DataFrame:
     """Rebuild the log load by load under ``folder`` and report per load.
 
+    The log is first stored by load, so that each step opens only its own load.
     Each appended load is written to its own sub-folder, which cuts the
     lineage at every step. The known window only ever needs the newest loads,
     found from the row counts kept per load, so each step reads a bounded
     slice of the rebuilt log, never all of it.
     """
     micros = F.unix_micros("inserted_at")
-    loads = sorted(r["t"] for r in raw.select(micros.alias("t")).distinct().collect())
+    by_load = run_folder(spark, "loads")
+    loads.append_loads(raw, by_load)
+    batch_sizes = dict(loads.read_loads(spark, by_load).groupBy(loads.LOAD).count().collect())
     appended: list[tuple[str, int, int]] = []  # (folder, rows, load micros) per replayed load
-    progress = []  # (load micros, rows appended, log rows after the load)
-    for i, t in enumerate(loads):
-        batch = raw.where(F.col("inserted_at") == F.timestamp_micros(F.lit(t)))
+    progress = []  # (load micros, rows in the load, rows appended, log rows after the load)
+    for i, t in enumerate(sorted(batch_sizes)):
+        batch = loads.read_loads(spark, by_load, load=t)
         needed, counts, total = [], [], 0
         for location, rows, load_t in reversed(appended):
             needed.append(location)
@@ -54,10 +58,9 @@ def replay_loads(spark: SparkSession, raw: DataFrame, folder: str, window: int)
         new.select(*RAW_COLUMNS).write.mode("overwrite").parquet(target)
         n_new = spark.read.parquet(target).count()
         appended.append((target, n_new, t))
-        progress.append((t, n_new, (progress[-1][2] if progress else 0) + n_new))
+        progress.append((t, batch_sizes[t], n_new, (progress[-1][3] if progress else 0) + n_new))
 
-    steps = spark.createDataFrame(progress, "t long, appended long, log_rows long")
-    batch_sizes = raw.groupBy(micros.alias("t")).agg(F.count(F.lit(1)).alias("batch_rows"))
+    steps = spark.createDataFrame(progress, "t long, batch_rows long, appended long, log_rows long")
     if appended:
         rebuilt = spark.read.parquet(*[a[0] for a in appended]).select(*RAW_COLUMNS)
         # Copies of one record are pre-counted per load, so the window below
@@ -75,8 +78,7 @@ def replay_loads(spark: SparkSession, raw: DataFrame, folder: str, window: int)
     else:
         reinserted = spark.createDataFrame([], "t long, reinserted_duplicates long")
     return (
-        steps.join(batch_sizes, "t")
-        .join(reinserted, "t", "left")
+        steps.join(reinserted, "t", "left")
         .select(
             F.timestamp_micros("t").alias("load_at"),
             "batch_rows",

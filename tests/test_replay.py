@@ -8,6 +8,8 @@ from datetime import datetime, timedelta, timezone
 
 from panelspark.plans.replay import replay_loads
 from panelspark.schema import RAW_SCHEMA
+from panelspark.sources import loads
+from tests.builders import B1, B2, raw_frame
 
 T0 = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
@@ -41,3 +43,10 @@ def test_replay_matches_simulation(spark):
     folder = os.path.join(tempfile.mkdtemp(prefix="replay-"), "raw")
     got = replay_loads(spark, raw, folder, window).orderBy("load_at").collect()
     assert [(r.batch_rows, r.appended, r.reinserted_duplicates, r.log_rows) for r in got] == expected
+
+
+def test_each_step_opens_only_its_own_load(spark, monkeypatch):
+    opened, read = [], loads.read_loads
+    monkeypatch.setattr(loads, "read_loads", lambda *a, **k: opened.append(k.get("load")) or read(*a, **k))
+    replay_loads(spark, raw_frame(spark), os.path.join(tempfile.mkdtemp(prefix="replay-"), "raw"), window=4)
+    assert opened == [None, *(round(moment.timestamp() * 1_000_000) for moment in (B1, B2))]

@@ -4,7 +4,8 @@ passages, packing.
 Every stage takes ``(spark, docs, data_dir)`` and returns a frame that is stored
 as Parquet and read again as the next stage's ``docs``. All stages but the last
 return the columns of ``documents``. As its result is stored by then, a stage's intermediate
-files are removed when the next stage begins.
+files are removed when the next stage begins. Rows reach Python in small batches, so
+what runs Python is stored inside its stage.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.llm import bpe, exact_copies, language, packing, repeated_windows, shingle_join
+from panelspark.llm.batches import small_batches
 from panelspark.session import materialize, recorded_folders, remove_folders
 from panelspark.sources.tables import table_path
 
@@ -24,11 +26,12 @@ _finished: list[str] = []
 
 
 def _stage(function: Stage) -> Stage:
-    """Remove the files of the stage before, and note those of this one."""
+    """Remove the files of the stage before, note those of this one, and keep
+    batches for Python small."""
     @wraps(function)
     def run_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
         _finished[:] = remove_folders(spark, _finished, docs)
-        with recorded_folders() as made:
+        with recorded_folders() as made, small_batches(spark):
             result = function(spark, docs, data_dir)
         _finished.extend(made)
         return result
@@ -42,7 +45,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     model = language.learn_languages(docs, docs.select("doc_id", F.col("lang").alias("class")))
     if not model.dictionaries:
         return docs
-    rejected = language.identify(docs, model).where("rejected").select("doc_id")
+    rejected = materialize(language.identify(docs, model).where("rejected").select("doc_id"))
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 
 
@@ -64,8 +67,8 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that stand earlier in the corpus; drop documents of which
     nothing is left. Untouched documents keep their exact text."""
-    cut = (repeated_windows.remove_repeats(docs).where("kept_text IS NOT NULL")
-           .select("doc_id", "kept_text"))
+    cut = materialize(repeated_windows.remove_repeats(docs).where("kept_text IS NOT NULL")
+                      .select("doc_id", "kept_text"))
     stored, found = docs.alias("stored"), cut.alias("cut")
     own, new = {name: F.col(f"stored.`{name}`") for name in docs.columns}, F.col("cut.kept_text")
     changed = own | {"text": F.coalesce(new, own["text"])}

@@ -15,14 +15,13 @@ import os
 import re
 import unicodedata
 from array import array
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from panelspark.llm.batches import flat_map
+from panelspark.llm.batches import flat_map, kept_in_worker
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 #: Entries a cache may hold.
@@ -233,9 +232,9 @@ class BacktrackingEncoder:
         return self.tokens.text(np.asarray(ids, np.int64)).decode()
 
 
-@lru_cache(maxsize=2)
+@kept_in_worker
 def encoder(path: str) -> BacktrackingEncoder:
-    """The vocabulary's encoder, built once per Python worker."""
+    """The vocabulary's encoder, built once per Python worker and job."""
     return BacktrackingEncoder(path)
 
 

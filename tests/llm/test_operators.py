@@ -10,11 +10,13 @@ from collections import defaultdict
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from panelspark.llm import bpe, exact_copies, language, licences, packing, quality, repeated_windows, shingle_join
 from panelspark.llm import toxicity, vectors
+from panelspark.llm.batches import BATCH_BYTES, flat_map
 from panelspark.session import materialize
 
 SCHEMA = "doc_id long, text string, n_chars long, score string, part string, component_id string, kept_text string"
@@ -328,6 +330,34 @@ def test_a_stage_removes_the_files_of_the_one_before(spark, texts):
     assert docs.count() > 0 and sizes[3] < sizes[2]
 
 
+def test_stages_send_long_texts_to_python_in_small_batches(spark):
+    import corpus_pipeline
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["bytes"])
+
+    @corpus_pipeline._stage
+    def stage(spark, docs, data_dir):
+        return materialize(docs.mapInArrow(sizes, "bytes long"))
+
+    before = spark.conf.get(BATCH_BYTES, None)
+    docs = spark.range(0, 40, 1, 1).selectExpr("id AS doc_id", "repeat('word ', 100000) AS text")
+    found = [row["bytes"] for row in stage(spark, docs, "").collect()]
+    assert sum(found) > 20_000_000 and max(found) < 3_000_000
+    assert spark.conf.get(BATCH_BYTES, None) == before
+
+
+def test_python_workers_free_an_encoder_when_other_work_follows(spark):
+    docs = spark.range(0, 64, 1, 16).selectExpr("id AS doc_id", "'some words' AS text")
+    assert packing.token_pieces(docs, bpe.vocabulary_path(), 4096, 1).count() == 64
+
+    def held(doc_id):
+        yield (bpe.encoder.cache_info().currsize,)
+
+    assert {row["held"] for row in flat_map(docs, ["doc_id"], "held int", held).collect()} == {0}
+
+
 def test_documents_stay_when_no_language_is_known(spark, docs):
     import corpus_pipeline
 
